@@ -70,6 +70,13 @@ def reviews_by_month(clean: DataFrame) -> DataFrame:
 
 
 # Storage layout of each detail table: the lookup key first, then its row order.
-PRODUCT_TABLE_ORDER = [F.col("product_id"), F.col("star_rating").desc(), F.col("review_id")]
-CUSTOMER_TABLE_ORDER = [F.col("customer_id"), F.col("review_date").desc(), F.col("review_id")]
-MONTH_TABLE_ORDER = [F.col("year_month"), F.col("review_date"), F.col("review_id")]
+def product_table_order():
+    return [F.col("product_id"), F.col("star_rating").desc(), F.col("review_id")]
+
+
+def customer_table_order():
+    return [F.col("customer_id"), F.col("review_date").desc(), F.col("review_id")]
+
+
+def month_table_order():
+    return [F.col("year_month"), F.col("review_date"), F.col("review_id")]

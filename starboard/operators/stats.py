@@ -10,6 +10,7 @@ the shuffle than any other key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +27,7 @@ class Measure:
     id_column: str
     count_column: str
     cache_prefix: str
-    condition: Column | None = None
+    condition: Callable[[], Column] | None = None
 
     def rows(self, clean: DataFrame) -> DataFrame:
         """Clean rows that this measure counts."""
@@ -34,7 +35,7 @@ class Measure:
         if self.id_column == "customer_id":
             out = out.where(F.col("customer_id").isNotNull())
         if self.condition is not None:
-            out = out.where(self.condition)
+            out = out.where(self.condition())
         return out
 
 
@@ -56,10 +57,10 @@ def is_high() -> Column:
 PRODUCTS = Measure("products", "product_id", "review_count", "top_prod")
 CUSTOMERS = Measure("customers", "customer_id", "review_count", "top_cust")
 VERIFIED_CUSTOMERS = Measure(
-    "verified_customers", "customer_id", "review_count", "top_cust", is_verified()
+    "verified_customers", "customer_id", "review_count", "top_cust", is_verified
 )
-HATERS = Measure("haters", "customer_id", "bad_reviews_count", "top_haters", is_low())
-BACKERS = Measure("backers", "customer_id", "good_reviews_count", "top_backers", is_high())
+HATERS = Measure("haters", "customer_id", "bad_reviews_count", "top_haters", is_low)
+BACKERS = Measure("backers", "customer_id", "good_reviews_count", "top_backers", is_high)
 
 # The four leaderboards the review service exposes, in their usual order.
 LEADERBOARD_MEASURES = [PRODUCTS, CUSTOMERS, HATERS, BACKERS]

@@ -57,7 +57,7 @@ def store_reviews_by_product(clean: DataFrame, path: str) -> int:
     valid, rejected = split_valid_keys(clean, ["product_id", "star_rating", "review_id"])
     rejected.write.mode("overwrite").parquet(path + "_rejects")
     return _observed_write(
-        detail.reviews_by_product(valid), path, cluster_by=detail.PRODUCT_TABLE_ORDER
+        detail.reviews_by_product(valid), path, cluster_by=detail.product_table_order()
     )
 
 
@@ -65,7 +65,7 @@ def store_reviews_by_customer(clean: DataFrame, path: str) -> int:
     valid, rejected = split_valid_keys(clean, ["customer_id", "review_date", "review_id"])
     rejected.write.mode("overwrite").parquet(path + "_rejects")
     return _observed_write(
-        detail.reviews_by_customer(valid), path, cluster_by=detail.CUSTOMER_TABLE_ORDER
+        detail.reviews_by_customer(valid), path, cluster_by=detail.customer_table_order()
     )
 
 

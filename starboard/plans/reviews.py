@@ -252,7 +252,7 @@ def reviews_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
         detail.reviews_by_month(_clean(spark, data_dir)),
         path,
         partition_by=["year_month"],
-        cluster_by=detail.MONTH_TABLE_ORDER,
+        cluster_by=detail.month_table_order(),
     )
     return read_table(spark, path).select(*detail.REVIEWS_BY_MONTH_COLUMNS)
 
