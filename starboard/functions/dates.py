@@ -39,3 +39,9 @@ def is_valid_review_date(col: Column | str) -> Column:
 def review_period(date_col: Column | str) -> Column:
     """Calendar month of a DATE as ``yyyy-MM`` text, the time grain of all monthly tables."""
     return F.date_format(_as_column(date_col), "yyyy-MM")
+
+
+def utc_date(ts_col: Column | str) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    seconds = F.unix_seconds(_as_column(ts_col))
+    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
