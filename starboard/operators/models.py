@@ -142,25 +142,40 @@ def _dense_ids(ids: DataFrame, column: str, name: str) -> DataFrame:
     return numbered.withColumn(name, (F.col(name) - 1).cast("int"))
 
 
+def _dot(a: str, b: str) -> F.Column:
+    return F.aggregate(F.zip_with(F.col(a), F.col(b), lambda x, y: x * y), F.lit(0.0), lambda s, v: s + v)
+
+
 def recommend_products(
     clean: DataFrame,
     before: str = "2016-01-01",
     k: int = 10,
     min_products: int = 5,
-    rank: int = 32,
-    reg: float = 0.05,
-    alpha: float = 20.0,
+    affinity_weight: float = 5.0,
+    rank: int = 2,
+    reg: float = 0.1,
+    alpha: float = 1.0,
     max_iter: int = 15,
     seed: int = 7,
+    broadcast_limit: int = 1_000_000,
 ) -> DataFrame:
-    """Top-k unreviewed products for each active reviewer, learned with implicit-feedback ALS.
-
-    Active reviewers reviewed at least ``min_products`` distinct products before
-    ``before``.  Each reviewer's list is requested deep enough to hold k
-    products after removing the ones already reviewed: reviewers are grouped
-    by how many products they reviewed, and each group asks for k plus that
-    many (rounded up to a power of two), so the exclusion is exact.
+    """Top-k unreviewed products for each active reviewer, learned from who reviewed what.
+
+    Two signals are learned from the review history before ``before``: how
+    many distinct reviewers each product has (popularity) and implicit-feedback
+    ALS factors of reviewers and products (affinity).  Each active reviewer
+    (at least ``min_products`` distinct products) gets candidates from both:
+    the reviewer's own top ALS products and the most popular products, each
+    list deep enough to keep k after removing products already reviewed.
+    Reviewers are grouped by that depth (k plus their product count, rounded
+    up to a power of two), so the exclusion is exact and the candidate count
+    grows with each reviewer's history, not with the catalogue.  Candidates
+    are scored by log popularity plus ``affinity_weight`` times the ALS
+    affinity and the best k are kept.
     """
+    from pyspark.sql import Window
+
+    spark = clean.sparkSession
     history = (
         clean.where(F.col("customer_id").isNotNull() & (F.col("review_date") < F.lit(before).cast("date")))
         .groupBy("customer_id", "product_id")
@@ -169,35 +184,65 @@ def recommend_products(
     history = cut_lineage(history)
     users = cut_lineage(_dense_ids(history, "customer_id", "user"))
     items = cut_lineage(_dense_ids(history, "product_id", "item"))
+    popularity = history.groupBy("product_id").agg(F.count(F.lit(1)).alias("reviewers"))
+    popular = cut_lineage(
+        with_position(popularity, [F.col("reviewers").desc(), F.col("product_id").asc()], "pop_rank")
+    )
     train = history.join(users, "customer_id").join(items, "product_id")
-    als = ALS(
+    model = ALS(
         userCol="user", itemCol="item", ratingCol="strength", implicitPrefs=True, rank=rank,
         regParam=reg, alpha=alpha, maxIter=max_iter, seed=seed, coldStartStrategy="drop",
         checkpointInterval=5,
-    )
-    model = als.fit(train)
+    ).fit(train)
+
     reviewed = history.groupBy("customer_id").agg(F.count(F.lit(1)).alias("reviewed"))
-    active = reviewed.where(F.col("reviewed") >= min_products).join(users, "customer_id")
     depth_bucket = F.pow(F.lit(2), F.ceil(F.log2(F.col("reviewed") + F.lit(k)))).cast("int")
-    active = cut_lineage(active.withColumn("depth", depth_bucket))
+    active = cut_lineage(
+        reviewed.where(F.col("reviewed") >= min_products)
+        .join(users, "customer_id")
+        .withColumn("depth", depth_bucket)
+    )
     depths = sorted(r["depth"] for r in active.select("depth").distinct().collect())
-    picks = None
+    if not depths:
+        return spark.createDataFrame([], "customer_id string, rank int, product_id string")
+
+    als_picks = None
     for depth in depths:
         subset = active.where(F.col("depth") == depth).select("user")
         recs = model.recommendForUserSubset(subset, depth).select(
-            "user", F.posexplode("recommendations").alias("pos", "rec")
+            "user", F.explode("recommendations.item").alias("item")
         )
-        picks = recs if picks is None else picks.unionByName(recs)
-    if picks is None:
-        return clean.sparkSession.createDataFrame([], "customer_id string, rank int, product_id string")
+        als_picks = recs if als_picks is None else als_picks.unionByName(recs)
+    als_candidates = als_picks.join(users, "user").join(items, "item").select("customer_id", "product_id")
+
+    # The popular products each depth group needs: one row per (depth, product) with
+    # pop_rank <= depth; at most twice the largest depth rows in total.
+    top_lists = None
+    for depth in depths:
+        part = popular.where(F.col("pop_rank") <= depth).select(F.lit(depth).alias("depth"), "product_id")
+        top_lists = part if top_lists is None else top_lists.unionByName(part)
+    if 2 * depths[-1] <= broadcast_limit:
+        top_lists = F.broadcast(top_lists)
+    pop_candidates = active.select("customer_id", "depth").join(top_lists, "depth").select(
+        "customer_id", "product_id"
+    )
+
     candidates = (
-        picks.select("user", "pos", F.col("rec.item").alias("item"))
-        .join(users, "user")
-        .join(items, "item")
+        als_candidates.unionByName(pop_candidates)
+        .distinct()
         .join(history.select("customer_id", "product_id"), ["customer_id", "product_id"], "left_anti")
     )
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("customer_id").orderBy(F.col("pos").asc())
-    ranked = candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    user_factors = model.userFactors.toDF("user", "uf").join(users, "user").select("customer_id", "uf")
+    item_factors = model.itemFactors.toDF("item", "vf").join(items, "item").select("product_id", "vf")
+    scored = (
+        candidates.join(user_factors, "customer_id")
+        .join(item_factors, "product_id")
+        .join(popular.select("product_id", "reviewers"), "product_id")
+        .withColumn(
+            "score",
+            F.log1p(F.col("reviewers").cast("double")) + F.lit(affinity_weight) * _dot("uf", "vf"),
+        )
+    )
+    w = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), F.col("product_id").asc())
+    ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("customer_id", F.col("rank").cast("int"), "product_id")
