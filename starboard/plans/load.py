@@ -6,7 +6,7 @@ six writes share one scan.  The three per-customer stats tables come from a
 single combined aggregation instead of three separate shuffles.  Rows whose
 key columns are null are written to a reject table with the reason.  Every
 table is replaced as a whole, so a rerun produces identical tables.  Row
-counts are gathered by ``observe`` on each write, with no second scan.
+counts are read back from the written files' footers, without a second scan of the data.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starboard.operators import detail, stats
@@ -37,15 +37,15 @@ _STATS_LAYOUT = {
 }
 
 
-def _observed_write(df: DataFrame, path: str, **layout) -> int:
-    obs = Observation()
-    write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, **layout)
-    return int(obs.get["rows"])
+def _write_and_count(df: DataFrame, path: str, **layout) -> int:
+    write_table(df, path, **layout)
+    # Parquet answers a row count from file footers, without reading data pages.
+    return df.sparkSession.read.parquet(path).count()
 
 
 def store_stats(df: DataFrame, path: str, id_column: str, count_column: str) -> int:
     """Write a monthly stats table partitioned by period, leaderboard order within each month."""
-    return _observed_write(
+    return _write_and_count(
         df,
         path,
         partition_by=["period"],
@@ -56,7 +56,7 @@ def store_stats(df: DataFrame, path: str, id_column: str, count_column: str) ->
 def store_reviews_by_product(clean: DataFrame, path: str) -> int:
     valid, rejected = split_valid_keys(clean, ["product_id", "star_rating", "review_id"])
     rejected.write.mode("overwrite").parquet(path + "_rejects")
-    return _observed_write(
+    return _write_and_count(
         detail.reviews_by_product(valid), path, cluster_by=detail.product_table_order()
     )
 
@@ -64,7 +64,7 @@ def store_reviews_by_product(clean: DataFrame, path: str) -> int:
 def store_reviews_by_customer(clean: DataFrame, path: str) -> int:
     valid, rejected = split_valid_keys(clean, ["customer_id", "review_date", "review_id"])
     rejected.write.mode("overwrite").parquet(path + "_rejects")
-    return _observed_write(
+    return _write_and_count(
         detail.reviews_by_customer(valid), path, cluster_by=detail.customer_table_order()
     )
 
