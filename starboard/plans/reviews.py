@@ -313,6 +313,11 @@ def product_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.product_documents(_by_product(spark, data_dir))
 
 
+def product_document_pages(spark: SparkSession, data_dir: str, page_size: int = 1000) -> DataFrame:
+    """Product documents in pages of at most ``page_size`` reviews, each page its own row."""
+    return documents.product_document_pages(_by_product(spark, data_dir), page_size)
+
+
 def product_rating_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One response document per product and rating, without bodies."""
     return documents.product_rating_documents(_by_product(spark, data_dir))
