@@ -12,6 +12,7 @@ counts are read back from the written files' footers, without a second scan of t
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,15 @@ _LOAD_COLUMNS = [
     "verified_purchase",
 ]
 
+_TABLES = [
+    "reviews_by_product",
+    "reviews_by_customer",
+    "product_stats_by_period",
+    "customer_stats_by_period",
+    "hater_stats_by_period",
+    "backer_stats_by_period",
+]
+
 # Stored order of each monthly table: by month, then count descending, then id.
 _STATS_LAYOUT = {
     "product_stats_by_period": ("product_id", "review_count"),
@@ -69,35 +79,47 @@ def store_reviews_by_customer(clean: DataFrame, path: str) -> int:
     )
 
 
-def build_review_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Load staged reviews into six stored tables below ``out_dir``; rows written per table."""
+def build_review_tables(
+    spark: SparkSession, data_dir: str, out_dir: str, parallel_writes: int = 6
+) -> DataFrame:
+    """Load staged reviews into six stored tables below ``out_dir``; rows written per table.
+
+    The six writes are independent Spark jobs over the persisted clean rows and
+    are submitted together, so small tables do not wait behind large ones.
+    """
     clean = clean_reviews(read_reviews(spark, data_dir)).select(*_LOAD_COLUMNS)
     clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
+    combined = None
     try:
-        counts: dict[str, int] = {}
-        counts["reviews_by_product"] = store_reviews_by_product(
-            clean, os.path.join(out_dir, "reviews_by_product")
-        )
-        counts["reviews_by_customer"] = store_reviews_by_customer(
-            clean, os.path.join(out_dir, "reviews_by_customer")
-        )
-        counts["product_stats_by_period"] = store_stats(
-            stats.product_stats(clean),
-            os.path.join(out_dir, "product_stats_by_period"),
-            "product_id",
-            "review_count",
-        )
         combined = stats.customer_period_stats(clean).persist(StorageLevel.MEMORY_AND_DISK)
         parts = stats.split_customer_period_stats(combined)
+        path = {name: os.path.join(out_dir, name) for name in _TABLES}
+        writes = {
+            "reviews_by_product": lambda: store_reviews_by_product(clean, path["reviews_by_product"]),
+            "reviews_by_customer": lambda: store_reviews_by_customer(
+                clean, path["reviews_by_customer"]
+            ),
+            "product_stats_by_period": lambda: store_stats(
+                stats.product_stats(clean), path["product_stats_by_period"], "product_id",
+                "review_count",
+            ),
+        }
         for table, part in [
             ("customer_stats_by_period", parts["customer_stats"]),
             ("hater_stats_by_period", parts["hater_stats"]),
             ("backer_stats_by_period", parts["backer_stats"]),
         ]:
             id_column, count_column = _STATS_LAYOUT[table]
-            counts[table] = store_stats(part, os.path.join(out_dir, table), id_column, count_column)
-        combined.unpersist()
+            writes[table] = (
+                lambda part=part, table=table, id_column=id_column, count_column=count_column:
+                store_stats(part, path[table], id_column, count_column)
+            )
+        with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+            futures = {name: pool.submit(job) for name, job in writes.items()}
+            counts = {name: futures[name].result() for name in _TABLES}
     finally:
+        if combined is not None:
+            combined.unpersist()
         clean.unpersist()
     rows = [(name, int(n)) for name, n in counts.items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")

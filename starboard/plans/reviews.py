@@ -206,14 +206,18 @@ def top_backers_in_range(
 
 
 def top_per_period(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Every month's four leaderboards, each measure stored partitioned by period."""
+    """Every month's four leaderboards, stored partitioned by period.
+
+    Within a month's folder rows are sorted by measure and rank, so reading one
+    measure's leaderboard prunes to one folder and a contiguous run of rows.
+    """
     ranked = leaderboards.top_per_period(_clean(spark, data_dir), n)
     path = os.path.join(run_dir(spark, "leaderboards"), "leaderboards")
     write_table(
         ranked,
         path,
-        partition_by=["measure", "period"],
-        cluster_by=[F.col("measure"), F.col("period"), F.col("rank")],
+        partition_by=["period"],
+        cluster_by=[F.col("period"), F.col("measure"), F.col("rank")],
     )
     return read_table(spark, path).select("measure", "period", "rank", "id", "count")
 
