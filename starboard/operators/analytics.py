@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starboard.functions.dates import review_period
+from starboard.operators.cleaning import distinct_rows
 from starboard.functions.text import word_count
 from starboard.operators.stats import is_high, is_low, is_verified
 
@@ -69,7 +70,10 @@ def category_monthly_stats(clean: DataFrame) -> DataFrame:
 
 def customer_profiles(clean: DataFrame) -> DataFrame:
     """Per reviewer over distinct clean reviews: span, volume, rating habits, verified share."""
-    rows = clean.where(F.col("customer_id").isNotNull()).distinct()
+    rows = distinct_rows(
+        clean.where(F.col("customer_id").isNotNull()),
+        ["customer_id", "product_id", "review_date", "star_rating", "verified_purchase"],
+    )
     return rows.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count_distinct("product_id").alias("products"),
@@ -104,7 +108,9 @@ def marketplace_monthly_stats(clean: DataFrame) -> DataFrame:
 
 def vine_rating_comparison(clean: DataFrame) -> DataFrame:
     """Ratings of invited-programme reviews against all others, split by verified purchase."""
-    rows = clean.distinct().withColumn("verified", F.coalesce(is_verified(), F.lit(False)))
+    rows = distinct_rows(clean, ["vine", "verified_purchase", "star_rating"]).withColumn(
+        "verified", F.coalesce(is_verified(), F.lit(False))
+    )
     return rows.groupBy("vine", "verified").agg(
         F.count(F.lit(1)).alias("reviews"),
         _mean_rating().alias("avg_rating"),
@@ -114,14 +120,15 @@ def vine_rating_comparison(clean: DataFrame) -> DataFrame:
 
 def review_length_by_rating(clean: DataFrame) -> DataFrame:
     """Per star rating over distinct reviews: count, null bodies, mean and longest word count."""
-    rows = (
-        clean.distinct()
-        .where(F.col("star_rating").isNotNull())
-        .withColumn("_words", word_count("review_body"))
-    )
+    counted = clean.where(F.col("star_rating").isNotNull()).withColumn(
+        "_words", word_count("review_body")
+    ).withColumn("_null_body", F.col("review_body").isNull())
+    # The word count and null flag are functions of the row, so hashing them too keeps
+    # the same distinct rows while the bodies themselves stay out of the shuffle.
+    rows = distinct_rows(counted, ["star_rating", "_words", "_null_body"])
     return rows.groupBy("star_rating").agg(
         F.count(F.lit(1)).alias("reviews"),
-        F.count_if(F.col("review_body").isNull()).alias("null_bodies"),
+        F.count_if(F.col("_null_body")).alias("null_bodies"),
         F.avg(F.col("_words").cast("double")).alias("avg_words"),
         F.max("_words").cast("int").alias("max_words"),
     )
@@ -129,7 +136,7 @@ def review_length_by_rating(clean: DataFrame) -> DataFrame:
 
 def helpfulness_by_product(clean: DataFrame) -> DataFrame:
     """Per product over distinct reviews: helpful and total votes and their ratio."""
-    rows = clean.distinct()
+    rows = distinct_rows(clean, ["product_id", "helpful_votes", "total_votes"])
     agg = rows.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.sum("helpful_votes").cast("bigint").alias("helpful_votes"),

@@ -43,6 +43,22 @@ def clean_reviews(df: DataFrame) -> DataFrame:
     return dated.where(F.col("review_date").isNotNull() & F.col("product_id").isNotNull())
 
 
+def distinct_rows(df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Columns ``keep`` of the distinct rows of ``df`` (rows equal in every column count once).
+
+    Rows are identified by two independent 64-bit hashes of all columns plus a
+    null mask (so ``(a, null)`` and ``(null, a)`` differ), and only the hashes
+    and the kept columns cross the shuffle: long texts that a query does not
+    read are not moved.  Copies of a row are identical, so any one represents it.
+    """
+    cols = [F.col(c) for c in df.columns]
+    mask = F.concat(*[F.when(c.isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
+    h1 = F.xxhash64(*cols, mask)
+    h2 = F.xxhash64(F.lit("second"), mask, *reversed(cols))
+    keyed = df.select(h1.alias("_h1"), h2.alias("_h2"), *[F.col(c) for c in keep])
+    return keyed.dropDuplicates(["_h1", "_h2"]).drop("_h1", "_h2")
+
+
 def deduplicate_reviews(clean: DataFrame) -> DataFrame:
     """Collapse rows that are equal in every column (nulls equal nulls).
 

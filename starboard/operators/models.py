@@ -17,6 +17,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starboard.operators.cleaning import distinct_rows
 from starboard.operators.iterative import cut_lineage
 from starboard.operators.ordering import with_position
 
@@ -95,11 +96,11 @@ def review_text(df: DataFrame) -> F.Column:
 
 def labelled_reviews(clean: DataFrame) -> DataFrame:
     """Distinct clean reviews with a body and rating 1, 2, 4 or 5; label 1.0 for 4 and 5."""
-    return (
-        clean.distinct()
-        .where(F.col("review_body").isNotNull() & F.col("star_rating").isin(1, 2, 4, 5))
-        .withColumn("label", F.when(F.col("star_rating") >= 4, 1.0).otherwise(0.0))
+    rows = distinct_rows(
+        clean.where(F.col("review_body").isNotNull() & F.col("star_rating").isin(1, 2, 4, 5)),
+        ["review_id", "review_date", "star_rating", "review_headline", "review_body"],
     )
+    return rows.withColumn("label", F.when(F.col("star_rating") >= 4, 1.0).otherwise(0.0))
 
 
 def sentiment_pipeline(num_features: int = 1 << 18) -> Pipeline:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starboard.functions.dates import review_period
 from starboard.functions.text import word_count
+from starboard.operators.cleaning import distinct_rows
 
 # HyperLogLog register count exponent: 2^14 registers give about 0.8% relative standard
 # error, while small groups (sparse sketches) come out exact.
@@ -40,11 +41,10 @@ def approx_review_length_quantiles(
     error is at most 1/accuracy of the group's row count, and it returns
     values that occur in the data.
     """
-    rows = (
-        clean.distinct()
-        .where(F.col("review_body").isNotNull())
-        .select("product_category", word_count("review_body").alias("_words"))
+    with_words = clean.where(F.col("review_body").isNotNull()).withColumn(
+        "_words", word_count("review_body")
     )
+    rows = distinct_rows(with_words, ["product_category", "_words"])
     q = F.percentile_approx("_words", list(probabilities), accuracy)
     agg = rows.groupBy("product_category").agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
     return agg.select(
