@@ -26,7 +26,7 @@ from starboard.operators import cleaning
 from starboard.operators import feed as ops
 from starboard.schema import FEED_COLUMNS, FEED_SCHEMA
 from starboard.session import run_dir
-from starboard.sources.store import VersionedTable, path_exists, read_table
+from starboard.sources.store import VersionedTable, list_subfolders, path_exists, read_table
 from starboard.sources.tables import read_feed, read_reviews
 
 _DATA = "data"
@@ -81,9 +81,13 @@ def append_feed_batches(spark: SparkSession, data_dir: str, staged_root: str | N
     staged_path = os.path.join(root, "staged_feed")
     log_path = os.path.join(root, "appended_batches")
     feed = read_feed(spark, data_dir)
-    seen = None
-    if path_exists(spark, staged_path):
-        seen = read_table(spark, staged_path, FEED_SCHEMA).select("batch_id")
+    # Committed batches are the staged table's partition folders: listing names is enough.
+    present = [
+        (int(name.split("=", 1)[1]),)
+        for name in list_subfolders(spark, staged_path)
+        if name.startswith("batch_id=")
+    ]
+    seen = spark.createDataFrame(present, "batch_id bigint") if present else None
     if path_exists(spark, log_path):
         logged = read_table(spark, log_path).select("batch_id")
         seen = logged if seen is None else seen.unionByName(logged)
