@@ -344,6 +344,28 @@ def product_documents_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.documents_to_json(docs, "product_id", "product")
 
 
+DEFAULT_AS_OF = "2017-07-01 00:00:00"
+
+
+def response_cache_snapshot(
+    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, n: int = 10
+) -> DataFrame:
+    """Every response the review service returns, as (cache_key, payload, expires_at).
+
+    Covers each product, product and rating, customer, and each month's four
+    leaderboards at the default size ``n``; entries expire five minutes after
+    ``as_of``.  A key-value cache can load the table as is.
+    """
+    clean = _clean(spark, data_dir)
+    payloads = documents.response_payloads(
+        detail.reviews_by_product(clean),
+        detail.reviews_by_customer(clean),
+        leaderboards.top_per_period(clean, n),
+        n,
+    )
+    return documents.response_snapshot(payloads, as_of)
+
+
 # ---- load -----------------------------------------------------------------------------
 
 
