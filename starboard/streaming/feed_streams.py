@@ -6,11 +6,14 @@ anti-joins the lines already staged for the same batches (reading only
 those batch folders), then writes its rows into its own epoch folder.
 
 ``track_reviews`` keeps the latest valid version of every review and the
-running monthly counts derived from it.  For each micro-batch it reads the
-stored versions of just the review ids the batch touches, decides which
-incoming lines are newer (greater batch_id, then line_no), writes those
-versions, and writes count deltas: +1 where a review now counts, -1 where
-its previous version counted.  Re-sent lines and stale versions change
+running monthly counts derived from it.  The current version of each
+review lives in the stream's state store (``applyInPandasWithState`` keyed
+by review_id, checkpointed with the stream), so a micro-batch touches only
+the reviews it carries, however long the history.  When a line is newer
+than the stored version (greater batch_id, then line_no) the state advances
+and emits the previous and the new version; the sink writes the new
+versions and count deltas: +1 where the review now counts, -1 where its
+previous version counted.  Re-sent lines and stale versions change
 nothing.  Late reviews are applied like any other line and count in their
 own month, however late they arrive.  Final tables are the latest version
 per review id and the sums of the deltas.
@@ -23,6 +26,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from starboard.functions.dates import review_period
 from starboard.operators.feed import valid_versions
@@ -143,44 +147,81 @@ def _customer_deltas(rows: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _track_batch(spark: SparkSession, out_dir: str):
+# State kept per review id: its current version; the date as days since 1970-01-01.
+_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("product_id", T.StringType()),
+        T.StructField("star_rating", T.IntegerType()),
+        T.StructField("day", T.IntegerType()),
+        T.StructField("verified_purchase", T.StringType()),
+    ]
+)
+_STATE_FIELDS = [f.name for f in _STATE_SCHEMA.fields]
+
+# Output of the state update: the review's previous version (null when new) and its new one.
+_CHANGE_SCHEMA = T.StructType(
+    [T.StructField("review_id", T.StringType())]
+    + [T.StructField(f"old_{f.name}", f.dataType) for f in _STATE_SCHEMA.fields]
+    + [T.StructField(f"new_{f.name}", f.dataType) for f in _STATE_SCHEMA.fields]
+)
+
+
+def _version_advancer():
+    """The per-review state update, built here so it is shipped to workers by value."""
+    fields = list(_STATE_FIELDS)
+    columns = _CHANGE_SCHEMA.fieldNames()
+
+    def advance(key, batches, state):
+        """Keep the version with the greatest (batch_id, line_no); emit (old, new) when it advances."""
+        import pandas as pd
+
+        old = tuple(state.get) if state.exists else None
+        best = old
+        for pdf in batches:
+            for row in pdf[fields].itertuples(index=False, name=None):
+                if best is None or (row[0], row[1]) > (best[0], best[1]):
+                    best = row
+        if best is not None and (old is None or (best[0], best[1]) > (old[0], old[1])):
+            best = tuple(None if pd.isna(v) else v for v in best)
+            state.update(best)
+            empty = (None,) * len(fields)
+            yield pd.DataFrame([(key[0], *(old if old is not None else empty), *best)], columns=columns)
+
+    return advance
+
+
+def _version_rows(changes: DataFrame, prefix: str) -> DataFrame:
+    return changes.where(F.col(f"{prefix}batch_id").isNotNull()).select(
+        "review_id",
+        F.col(f"{prefix}customer_id").alias("customer_id"),
+        F.col(f"{prefix}product_id").alias("product_id"),
+        F.col(f"{prefix}star_rating").alias("star_rating"),
+        F.date_from_unix_date(F.col(f"{prefix}day")).alias("review_date"),
+        F.col(f"{prefix}verified_purchase").alias("verified_purchase"),
+        F.col(f"{prefix}batch_id").alias("batch_id"),
+        F.col(f"{prefix}line_no").alias("line_no"),
+    )
+
+
+def _write_changes(out_dir: str):
     versions_dir = os.path.join(out_dir, "versions")
     products_dir = os.path.join(out_dir, "product_deltas")
     customers_dir = os.path.join(out_dir, "customer_deltas")
 
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        incoming = _latest_per_review(valid_versions(batch).select(*VERSION_COLUMNS))
-        earlier = read_epochs(spark, versions_dir, VERSION_SCHEMA, before=epoch_id)
-        if earlier is None:
-            previous = spark.createDataFrame([], VERSION_SCHEMA)
-        else:
-            touched = earlier.join(incoming.select("review_id"), "review_id", "left_semi")
-            previous = _latest_per_review(touched.select(*VERSION_COLUMNS))
-        prev = previous.select(
-            "review_id", F.struct(*[F.col(c).alias(c) for c in VERSION_COLUMNS[1:]]).alias("_p")
-        )
-        joined = incoming.join(prev, "review_id", "left")
-        newer = joined.where(
-            F.col("_p").isNull()
-            | (F.struct("batch_id", "line_no") > F.struct("_p.batch_id", "_p.line_no"))
-        )
-        newer = newer.cache()
-        changed = newer.select(*VERSION_COLUMNS)
-        replaced = newer.where(F.col("_p").isNotNull()).select(
-            "review_id", *[F.col(f"_p.{c}").alias(c) for c in VERSION_COLUMNS[1:]]
-        )
-        write_epoch(changed, versions_dir, epoch_id)
+    def apply(changes: DataFrame, epoch_id: int) -> None:
+        changes = changes.cache()
+        new, old = _version_rows(changes, "new_"), _version_rows(changes, "old_")
+        write_epoch(new, versions_dir, epoch_id)
         write_epoch(
-            _product_deltas(changed, 1).unionByName(_product_deltas(replaced, -1)),
-            products_dir,
-            epoch_id,
+            _product_deltas(new, 1).unionByName(_product_deltas(old, -1)), products_dir, epoch_id
         )
         write_epoch(
-            _customer_deltas(changed, 1).unionByName(_customer_deltas(replaced, -1)),
-            customers_dir,
-            epoch_id,
+            _customer_deltas(new, 1).unionByName(_customer_deltas(old, -1)), customers_dir, epoch_id
         )
-        newer.unpersist()
+        changes.unpersist()
 
     return apply
 
@@ -194,10 +235,17 @@ def track_reviews(
     available_now: bool = True,
 ):
     """Stream feed files into latest review versions and running monthly count deltas."""
+    lines = valid_versions(feed_stream(spark, landing_dir, max_files_per_trigger)).select(
+        "review_id", "batch_id", "line_no", "customer_id", "product_id", "star_rating",
+        F.unix_date("review_date").alias("day"), "verified_purchase",
+    )
+    changes = lines.groupBy("review_id").applyInPandasWithState(
+        _version_advancer(), _CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
     writer = (
-        feed_stream(spark, landing_dir, max_files_per_trigger)
-        .writeStream.option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_track_batch(spark, out_dir))
+        changes.writeStream.outputMode("append")
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(_write_changes(out_dir))
     )
     return run_to_completion(writer, available_now)
 
