@@ -53,13 +53,17 @@ def file_records(files: DataFrame) -> DataFrame:
     ``record_no`` counts from 0 (the header).  ``fields`` is the record's field count.
     """
     text = _without_bom(F.col("file_text"))
-    records = F.filter(
-        F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 0), lambda r: r != F.lit("")
+    # Project the record array once; the header and the exploded records both read it.
+    split = files.select(
+        "file_name",
+        F.filter(
+            F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 0), lambda r: r != F.lit("")
+        ).alias("_records"),
     )
-    exploded = files.select(
+    exploded = split.select(
         "file_name",
-        F.element_at(records, 1).alias("header"),
-        F.posexplode(records).alias("record_no", "record"),
+        F.element_at("_records", 1).alias("header"),
+        F.posexplode("_records").alias("record_no", "record"),
     )
     return exploded.withColumn("fields", field_count(F.col("record")))
 

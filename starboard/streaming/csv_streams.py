@@ -47,7 +47,7 @@ def ingest_csv_folder(
     watch_dir: str,
     out_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
     """Stream CSV files landing in ``watch_dir`` into the staged review table at ``out_dir``."""

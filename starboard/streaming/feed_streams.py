@@ -96,7 +96,7 @@ def land_feed(
     landing_dir: str,
     staged_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
     """Stream feed files from ``landing_dir`` into the staged table at ``staged_dir``."""
@@ -231,7 +231,7 @@ def track_reviews(
     landing_dir: str,
     out_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
     """Stream feed files into latest review versions and running monthly count deltas."""

@@ -42,7 +42,7 @@ def count_requests(
     landing_dir: str,
     out_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
     """Stream request files from ``landing_dir`` into hourly per-route counts at ``out_dir``."""
