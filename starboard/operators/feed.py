@@ -153,3 +153,19 @@ def late_review_report(feed: DataFrame) -> DataFrame:
         .groupBy("delivery_month", "bucket")
         .agg(F.count(F.lit(1)).alias("lines"), F.max("lag_days").cast("int").alias("max_lag_days"))
     )
+
+
+def keyed_upsert(current: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+    """Rows of ``batch`` replace rows of ``current`` with the same key; others are inserted.
+
+    ``batch`` may hold several rows per key: the greatest by all its other
+    columns wins, so the result is deterministic.  Same schema on both sides.
+    One grouped maximum over the union, led by a source rank, instead of a
+    join: partial aggregation keeps the shuffle to one row per key and task.
+    """
+    rest = [c for c in current.columns if c not in key]
+    ranked = current.select(*key, F.struct(F.lit(0).alias("_src"), *rest).alias("_v")).unionByName(
+        batch.select(*key, F.struct(F.lit(1).alias("_src"), *rest).alias("_v"))
+    )
+    best = ranked.groupBy(*key).agg(F.max("_v").alias("_v"))
+    return best.select(*key, *[F.col(f"_v.{c}").alias(c) for c in rest]).select(*current.columns)

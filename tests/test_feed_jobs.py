@@ -42,3 +42,16 @@ def test_upsert_rerun_changes_nothing_and_batches_apply_in_steps(spark, sf_mid):
     rerun = rows_of_spark(jobs.upsert_review_feed(spark, sf_mid, root))
     at_once = rows_of_spark(jobs.upsert_review_feed(spark, sf_mid, tempfile.mkdtemp(prefix="upsert-")))
     assert stepwise == rerun == at_once
+
+
+def test_keyed_upsert_replaces_and_inserts(spark):
+    from starboard.operators.feed import keyed_upsert
+
+    schema = "review_id string, star_rating int, body string"
+    # Made-up rows for the test: r2 changes twice within the batch, r3 is new.
+    current = spark.createDataFrame([("r1", 5, "a"), ("r2", 1, "b")], schema)
+    batch = spark.createDataFrame([("r2", 3, "c"), ("r2", 4, "d"), ("r3", 2, None)], schema)
+    got = sorted(tuple(r) for r in keyed_upsert(current, batch, ["review_id"]).collect())
+    assert got == [("r1", 5, "a"), ("r2", 4, "d"), ("r3", 2, None)]
+    again = keyed_upsert(keyed_upsert(current, batch, ["review_id"]), batch, ["review_id"])
+    assert sorted(tuple(r) for r in again.collect()) == got
