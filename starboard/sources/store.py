@@ -67,14 +67,16 @@ def write_table(
 ) -> None:
     """Write ``df`` as Parquet at ``path`` with the layout its lookups need."""
     out = df
-    if cluster_by:
-        n = num_files or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-        out = out.repartitionByRange(int(n), *cluster_by).sortWithinPartitions(*cluster_by)
-    elif partition_by:
-        # One shuffle on the partition columns plus a spread key: every task writes few
-        # folders, and a month holding many rows is still written by several tasks.
-        n = num_files or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-        out = out.repartitionByRange(int(n), *partition_by)
+    # Without a fixed count, adaptive execution sizes the range partitions by data volume
+    # (merging small ones towards its advisory size), so files stay well sized at any scale.
+    spread = cluster_by or partition_by
+    if spread:
+        if num_files:
+            out = out.repartitionByRange(int(num_files), *spread)
+        else:
+            out = out.repartitionByRange(*spread)
+        if cluster_by:
+            out = out.sortWithinPartitions(*cluster_by)
     writer = out.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
