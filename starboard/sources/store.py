@@ -67,10 +67,14 @@ def write_table(
 ) -> None:
     """Write ``df`` as Parquet at ``path`` with the layout its lookups need."""
     out = df
-    # Without a fixed count, adaptive execution sizes the range partitions by data volume
-    # (merging small ones towards its advisory size), so files stay well sized at any scale.
+    # Tables cut into folders (months) are aggregates with many small folders: they are
+    # written by the session's shuffle-partition count of tasks, so folder files are
+    # written in parallel.  Large unfoldered tables get no fixed count, so adaptive
+    # execution sizes the range partitions by data volume and files stay well sized.
     spread = cluster_by or partition_by
     if spread:
+        if not num_files and partition_by:
+            num_files = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         if num_files:
             out = out.repartitionByRange(int(num_files), *spread)
         else:
