@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starboard.functions.dates import review_period
-from starboard.operators.stats import LEADERBOARD_MEASURES, Measure, monthly_counts
+from starboard.operators.stats import LEADERBOARD_MEASURES, PRODUCTS, Measure, monthly_counts
 
 _PERIOD = re.compile(r"^[0-9]{4}-(0[1-9]|1[0-2])$")
 
@@ -118,8 +118,6 @@ def rank_per_period(stats: DataFrame, n: int) -> DataFrame:
 
 def leaderboard_rank_changes(clean: DataFrame, n: int) -> DataFrame:
     """Each month's top n products with their rank in the previous calendar month's top n."""
-    from starboard.operators.stats import PRODUCTS
-
     current = top_per_period(clean, n, [PRODUCTS]).select(
         "period", F.col("id").alias("product_id"), "rank", F.col("count").alias("review_count")
     )

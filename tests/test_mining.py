@@ -6,12 +6,9 @@ import math
 import os
 from collections import Counter, defaultdict
 
-import duckdb
 import numpy as np
-import pytest
-from pyspark.sql import functions as F
 
-from starboard.operators import cleaning, detail, graph, models, text_mining
+from starboard.operators import cleaning, models, text_mining
 from starboard.plans import mining
 from starboard.plans.review_sql import BY_PRODUCT_CTE, CLEAN_REVIEWS_CTE
 from starboard.sources.tables import read_reviews
