@@ -80,3 +80,30 @@ def test_upserts_and_running_counts_follow_latest_versions(spark, tmp_path):
         ("2016-12", "c2"): (1, 0, 1),
         ("2015-06", "c3"): (1, 0, 1),
     }
+
+
+def test_csv_folder_ingests_each_file_once(spark, tmp_path):
+    from starboard.schema import REVIEW_COLUMNS
+    from starboard.sources.csv_text import parse_review_files
+    from starboard.streaming import csv_streams
+
+    header = ",".join(REVIEW_COLUMNS)
+    # Made-up exports for the test: one good record each, plus a short record in b.csv.
+    a = header + "\nUS,1,RA,PA,1,t,Books,5,0,0,N,Y,h,b,2005-09-01\n"
+    b = header + "\r\nUS,2,RB,PB,2,t,Books,4.0,0,0,N,Y,h,\"x, y\",2005-09-02\r\nUS,3,RC\r\n"
+    watch, out, cp = tmp_path / "watch", str(tmp_path / "out"), str(tmp_path / "cp")
+    watch.mkdir()
+    (watch / "a.csv").write_text(a, newline="")
+    csv_streams.ingest_csv_folder(spark, str(watch), out, cp)
+    (watch / "b.csv").write_text(b, newline="")
+    csv_streams.ingest_csv_folder(spark, str(watch), out, cp)
+    # The same file name landing again (rewritten in place) adds nothing.
+    (watch / "a.csv").write_text(a, newline="")
+    csv_streams.ingest_csv_folder(spark, str(watch), out, cp)
+
+    schema = parse_review_files(spark.createDataFrame([], "file_name string, file_text string"))[0].schema
+    rows = csv_streams.ingested_reviews(spark, out, schema).collect()
+    assert sorted((r["file_name"], r["review_id"], r["star_rating"]) for r in rows) == [
+        ("a.csv", "RA", 5), ("b.csv", "RB", 4)
+    ]
+    assert [r["review_body"] for r in rows if r["review_id"] == "RB"] == ["x, y"]
