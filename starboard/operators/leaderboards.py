@@ -88,9 +88,47 @@ def top_in_date_range(
     return _ranked_top(counts, measure.id_column, measure.count_column, n)
 
 
+def monthly_measure_counts(clean: DataFrame) -> DataFrame:
+    """(measure, period, id, count) for products, customers, haters and backers in one pass.
+
+    Each clean row contributes one product key and one customer key; a single
+    grouping counts all rows, low and high ratings per key, and the four
+    measures are read from that one aggregation, so the reviews are scanned
+    and shuffled once instead of once per measure.
+    """
+    from starboard.operators.stats import is_high, is_low
+
+    keys = F.array(
+        F.struct(F.lit("p").alias("kind"), F.col("product_id").alias("id")),
+        F.struct(F.lit("c").alias("kind"), F.col("customer_id").alias("id")),
+    )
+    rows = clean.select(
+        review_period("review_date").alias("period"), F.explode(keys).alias("k"), "star_rating"
+    ).where(F.col("k.id").isNotNull())
+    agg = rows.groupBy("period", F.col("k.kind").alias("kind"), F.col("k.id").alias("id")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(is_low()).alias("low"),
+        F.count_if(is_high()).alias("high"),
+    )
+    # Each aggregated row yields its measures (one for a product, three for a customer);
+    # exploding them keeps a single branch over the one aggregation.
+    def entry(measure: str, column: str):
+        return F.struct(F.lit(measure).alias("measure"), F.col(column).cast("int").alias("count"))
+
+    measures = F.when(F.col("kind") == "p", F.array(entry("products", "n"))).otherwise(
+        F.array(entry("customers", "n"), entry("haters", "low"), entry("backers", "high"))
+    )
+    exploded = agg.select("period", "id", F.explode(measures).alias("m"))
+    return exploded.where(F.col("m.count") > 0).select(
+        F.col("m.measure").alias("measure"), "period", "id", F.col("m.count").alias("count")
+    )
+
+
 def top_per_period(clean: DataFrame, n: int, measures=LEADERBOARD_MEASURES) -> DataFrame:
     """Every month's leaderboards for all measures: (measure, period, rank, id, count)."""
     check_n(n)
+    if list(measures) == list(LEADERBOARD_MEASURES):
+        return rank_per_period(monthly_measure_counts(clean), n)
     parts = []
     for m in measures:
         parts.append(

@@ -66,3 +66,9 @@ BATCH_JOBS = [
 def test_no_python_evaluation(spark, sf_small, name):
     plan = _plan(getattr(jobs, name)(spark, sf_small))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_all_month_leaderboards_scan_once(spark, sf_mid):
+    clean = cleaning.clean_reviews(read_reviews(spark, sf_mid))
+    plan = _plan(leaderboards.top_per_period(clean, 10))
+    assert plan.count("FileScan parquet") == 1
