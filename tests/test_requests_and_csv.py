@@ -174,3 +174,27 @@ def test_convert_review_csv_matches_python_csv(spark, request, scale):
     assert got == want
     report = csv_files.csv_file_report(spark, data_dir).collect()
     assert sum(r["malformed"] for r in report) == bad_total
+
+
+def test_leaderboard_answers_count_candidates(spark, sf_mid):
+    from starboard.plans import review_sql
+    from tests.oracle import duck
+
+    con = duck(sf_mid)
+    candidates = {}
+    for route, sql in [
+        ("top_products", review_sql.PRODUCT_STATS_SQL),
+        ("top_customers", review_sql.CUSTOMER_STATS_SQL),
+        ("top_haters", review_sql.HATER_STATS_SQL),
+        ("top_backers", review_sql.BACKER_STATS_SQL),
+    ]:
+        for period, n in con.execute(f"SELECT period, count(*) FROM ({sql}) GROUP BY 1").fetchall():
+            candidates[(route, period)] = n
+    parsed = {r["request_id"]: r for r in requests.parse_request_log(spark, sf_mid).collect()}
+    checked = 0
+    for a in requests.answer_api_requests(spark, sf_mid).collect():
+        p = parsed[a["request_id"]]
+        if a["status"] == 200 and p["route"].startswith("top_"):
+            assert a["item_count"] == min(p["n"], candidates.get((p["route"], p["period"]), 0))
+            checked += 1
+    assert checked > 0
