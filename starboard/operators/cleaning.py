@@ -91,7 +91,7 @@ def conform_reviews(df: DataFrame) -> DataFrame:
             if name == "review_date":
                 expr = parse_review_date(F.col(name).cast("string"))
             elif dtype == "int":
-                expr = F.col(name).cast("double").try_cast("int")
+                expr = F.col(name).try_cast("double").try_cast("int")
             else:
                 expr = F.col(name).cast(dtype)
         else:

@@ -176,8 +176,8 @@ def response_payloads(by_product: DataFrame, by_customer: DataFrame, ranked: Dat
 
 
 def response_snapshot(payloads: DataFrame, as_of: str, ttl_seconds: int = RESPONSE_TTL_SECONDS):
-    """(cache_key, payload, expires_at): responses as stored at ``as_of`` for ``ttl_seconds``."""
-    expires = F.lit(as_of).cast("timestamp") + F.make_dt_interval(secs=F.lit(ttl_seconds))
+    """(cache_key, payload, expires_at): responses as stored at ``as_of`` (UTC) for ``ttl_seconds``."""
+    expires = F.lit(f"{as_of} UTC").cast("timestamp") + F.make_dt_interval(secs=F.lit(ttl_seconds))
     return payloads.select("cache_key", "payload", expires.alias("expires_at"))
 
 
@@ -193,7 +193,7 @@ def refresh_snapshot(
     Expired entries that nobody wants are dropped.  Only the keys to recompute
     are taken from ``payloads`` (a semi-join on the key).
     """
-    now = F.lit(as_of).cast("timestamp")
+    now = F.lit(f"{as_of} UTC").cast("timestamp")
     fresh = snapshot.where(F.col("expires_at") > now)
     wanted = wanted_keys.select("cache_key").distinct()
     missing = wanted.join(fresh.select("cache_key"), "cache_key", "left_anti")

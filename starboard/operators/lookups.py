@@ -20,7 +20,8 @@ def product_reviews(by_product: DataFrame, product_id: str) -> DataFrame:
     rows = by_product.where(F.col("product_id") == F.lit(product_id))
     numbered = with_position(rows, [F.col("star_rating").desc(), F.col("review_id").asc()])
     return numbered.select(
-        "position", "review_id", "star_rating", "customer_id", "review_body", "review_date"
+        F.col("position").cast("int"), "review_id", "star_rating", "customer_id", "review_body",
+        "review_date",
     )
 
 
@@ -31,7 +32,8 @@ def product_reviews_by_rating(by_product: DataFrame, product_id: str, rating: in
     )
     numbered = with_position(rows, [F.col("review_id").asc()])
     return numbered.select(
-        "position", "review_id", "star_rating", "customer_id", "review_body", "review_date"
+        F.col("position").cast("int"), "review_id", "star_rating", "customer_id", "review_body",
+        "review_date",
     )
 
 
@@ -40,7 +42,8 @@ def customer_reviews(by_customer: DataFrame, customer_id: str) -> DataFrame:
     rows = by_customer.where(F.col("customer_id") == F.lit(customer_id))
     numbered = with_position(rows, [F.col("review_date").desc(), F.col("review_id").asc()])
     return numbered.select(
-        "position", "review_id", "review_date", "product_id", "star_rating", "verified_purchase"
+        F.col("position").cast("int"), "review_id", "review_date", "product_id", "star_rating",
+        "verified_purchase",
     )
 
 
@@ -52,7 +55,9 @@ def sample_product_reviews(by_product: DataFrame) -> DataFrame:
     # One row at most, so broadcasting it is always safe.
     rows = by_product.join(F.broadcast(picked), "product_id", "left_semi")
     numbered = with_position(rows, [F.col("star_rating").desc(), F.col("review_id").asc()])
-    return numbered.select("position", "product_id", "star_rating", "review_date", "review_id")
+    return numbered.select(
+        F.col("position").cast("int"), "product_id", "star_rating", "review_date", "review_id"
+    )
 
 
 def table_preview(table: DataFrame, key: list[str], n: int = 5) -> DataFrame:

@@ -1,8 +1,8 @@
 """Learned review models: reviewer-bias-adjusted product scores, a rating classifier
 for review texts, and product recommendations.
 
-All three train on Spark: the bias model by alternating exact updates of
-per-customer and per-product offsets (grouped sums and joins), the text
+All three train on Spark: the bias model by conjugate gradients over grouped
+sums and joins, the text
 classifier with a Spark ML pipeline, and the recommender with Spark ML's
 alternating least squares.
 """
@@ -24,65 +24,71 @@ from starboard.operators.ordering import with_position
 # ---- bias-adjusted product scores ---------------------------------------------------------
 
 
+def _through_customers(pairs: DataFrame, reg: float, value: F.Column) -> DataFrame:
+    """Per product: the sum over its ratings of what each customer's offset takes from ``value``."""
+    offsets = pairs.groupBy("customer_id").agg((F.sum(value) / (F.sum("n") + F.lit(reg))).alias("b"))
+    return (
+        pairs.select("customer_id", "product_id", "n", "s")
+        .join(offsets, "customer_id")
+        .groupBy("product_id")
+        .agg(F.sum(F.col("n") * F.col("b")).alias("taken"), F.sum("n").alias("n"), F.sum("s").alias("s"))
+    )
+
+
 def bias_adjusted_scores(
-    by_product: DataFrame,
-    reg: float = 10.0,
-    tolerance: float = 1e-6,
-    max_rounds: int = 500,
-    checkpoint_every: int = 5,
+    by_product: DataFrame, reg: float = 10.0, accuracy: float = 1e-3
 ) -> DataFrame:
     """Product quality corrected for reviewer harshness.
 
     Minimises sum (r - mu - b_c - q_p)^2 + reg * (sum b_c^2 + sum q_p^2) over
     customer offsets b_c and product offsets q_p, with mu the mean rating.
-    The objective is strictly convex; alternating exact minimisation over b
-    (all customers at once) and q (all products at once) converges to its
-    unique minimiser.  Each half-step is a join and a grouped sum.  Rounds stop
-    when no offset moves by more than ``tolerance``.
+    The customer offsets follow from the product offsets, which leaves linear
+    equations in q alone.  Preconditioned conjugate gradients solve them; a step
+    is two joins and two grouped sums.  No eigenvalue of the equations is below
+    ``reg``, so once the residual's norm is at most ``reg * accuracy``, every
+    offset is within ``accuracy`` of the minimiser.
     """
-    ratings = cut_lineage(
-        by_product.where(F.col("star_rating").between(1, 5) & F.col("customer_id").isNotNull())
-        .select("customer_id", "product_id", F.col("star_rating").cast("double").alias("r"))
+    ratings = by_product.where(
+        F.col("star_rating").between(1, 5) & F.col("customer_id").isNotNull()
+    ).select("customer_id", "product_id", F.col("star_rating").cast("double").alias("r"))
+    pairs = cut_lineage(
+        ratings.groupBy("customer_id", "product_id").agg(F.count("r").alias("n"), F.sum("r").alias("s"))
     )
-    mu = ratings.agg(F.avg("r")).first()[0]
+    mu = pairs.agg(F.sum("s") / F.sum("n")).first()[0]
     if mu is None:
-        return ratings.sparkSession.createDataFrame(
+        return pairs.sparkSession.createDataFrame(
             [], "product_id string, ratings bigint, quality double, score double"
         )
-    resid = ratings.withColumn("r", F.col("r") - F.lit(mu))
-    q = resid.select("product_id").distinct().withColumn("q", F.lit(0.0))
-    b = None
-    for round_no in range(1, max_rounds + 1):
-        b_new = (
-            resid.join(q, "product_id")
-            .groupBy("customer_id")
-            .agg((F.sum(F.col("r") - F.col("q")) / (F.count(F.lit(1)) + F.lit(reg))).alias("b"))
+    pairs = pairs.withColumn("s", F.col("s") - F.lit(mu) * F.col("n"))
+    weight = F.col("n") + F.lit(reg)
+    state = _through_customers(pairs, reg, F.col("s")).select(
+        "product_id", "n", F.lit(0.0).alias("q"), (F.col("s") - F.col("taken")).alias("rest")
+    ).withColumn("step", F.col("rest") / weight)
+    while True:
+        state = cut_lineage(state)
+        moved = _through_customers(
+            pairs.join(state.select("product_id", "step"), "product_id"), reg, F.col("n") * F.col("step")
         )
-        q_new = (
-            resid.join(b_new, "customer_id")
-            .groupBy("product_id")
-            .agg((F.sum(F.col("r") - F.col("b")) / (F.count(F.lit(1)) + F.lit(reg))).alias("q"))
+        state = cut_lineage(
+            state.join(moved.select("product_id", "taken"), "product_id")
+            .withColumn("image", weight * F.col("step") - F.col("taken"))
         )
-        if round_no % checkpoint_every == 0:
-            b_new, q_new = cut_lineage(b_new), cut_lineage(q_new)
-        else:
-            b_new, q_new = b_new.cache(), q_new.cache()
-        moved = q_new.alias("n").join(q.alias("o"), "product_id").agg(
-            F.max(F.abs(F.col("n.q") - F.col("o.q")))
-        ).first()[0]
-        if b is not None:
-            moved_b = b_new.alias("n").join(b.alias("o"), "customer_id").agg(
-                F.max(F.abs(F.col("n.b") - F.col("o.b")))
-            ).first()[0]
-            moved = max(moved or 0.0, moved_b or 0.0)
-        b, q = b_new, q_new
-        if moved is not None and moved < tolerance and round_no > 1:
+        rest, image = F.col("rest"), F.col("image")
+        norm, now, curve, cross, square = state.agg(
+            F.sum(rest * rest), F.sum(rest * rest / weight), F.sum(F.col("step") * image),
+            F.sum(rest * image / weight), F.sum(image * image / weight),
+        ).first()
+        if norm**0.5 <= reg * accuracy:
             break
-    counts = ratings.groupBy("product_id").agg(F.count(F.lit(1)).alias("ratings"))
-    return counts.join(q, "product_id").select(
-        "product_id",
-        "ratings",
-        F.col("q").alias("quality"),
+        size = now / curve
+        turn = max(now - 2 * size * cross + size * size * square, 0.0) / now
+        state = state.select(
+            "product_id", "n",
+            (F.col("q") + size * F.col("step")).alias("q"), (rest - size * image).alias("rest"),
+            ((rest - size * image) / weight + turn * F.col("step")).alias("step"),
+        )
+    return state.select(
+        "product_id", F.col("n").alias("ratings"), F.col("q").alias("quality"),
         (F.lit(mu) + F.col("q")).alias("score"),
     )
 

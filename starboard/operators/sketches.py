@@ -75,30 +75,32 @@ def approx_heavy_hitter_products(
     )
 
 
-def row_uniform(seed: int, *identity: str) -> F.Column:
-    """A repeatable uniform number in [0, 1) per row, from a hash of the seed and row identity."""
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in identity])
-    return (F.pmod(h, F.lit(1 << 53)).cast("double")) / float(1 << 53)
-
-
 def sample_reviews_by_rating(
     staged: DataFrame, clean_fn, fraction: float = 0.01, seed: int = 17, ratings=range(1, 6)
 ) -> DataFrame:
     """Keep each clean review with probability ``fraction`` per star rating, repeatably.
 
-    The draw is a hash of the seed and the row's place in its source file
-    (``_metadata.file_path`` and ``row_index``), so copies of a row are drawn
-    independently and the sample does not depend on partitioning.  It is a
-    filter inside the scan's stage: no shuffle.
+    The draw is a hash of the seed, the row's content and its number among
+    identical rows, so copies are drawn independently and the sample depends on
+    neither partitioning nor the place of the files.  Only hashes are shuffled
+    to count the copies; texts move for the drawn rows.
     """
-    located = staged.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.row_index").alias("_row"),
+    columns = ["review_id", "customer_id", "product_id", "star_rating", "review_date", "review_body"]
+    clean = clean_fn(staged).where(F.col("star_rating").isin(list(ratings))).select(
+        *columns, F.xxhash64(*columns).alias("_a"), F.xxhash64(*reversed(columns)).alias("_b")
+    )
+
+    def is_drawn(copy: F.Column) -> F.Column:
+        draw = F.pmod(F.xxhash64(F.lit(seed), "_a", "_b", copy), F.lit(1 << 53)) / float(1 << 53)
+        return draw < fraction
+
+    drawn = clean.groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_a", "_b", F.filter(F.sequence(F.lit(1).cast("long"), "_n"), is_drawn).alias("_copies")
     )
-    clean = clean_fn(located)
-    kept = clean.where(
-        F.col("star_rating").isin(list(ratings)) & (row_uniform(seed, "_file", "_row") < fraction)
+    kept = (
+        clean.join(drawn.where(F.size("_copies") > 0), ["_a", "_b"])
+        .dropDuplicates(["_a", "_b"])
+        .withColumn("_copy", F.explode("_copies"))
     )
     return kept.select(
         "review_id", "customer_id", "product_id", "star_rating", "review_date", "review_body"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starboard.functions.text import letter_words, word_set
+from starboard.functions.text import letter_words, word_count, word_set
 
 
 def review_word_counts_by_rating(clean: DataFrame, k: int = 20) -> DataFrame:
@@ -57,10 +57,10 @@ def near_duplicate_reviews(
     """
     docs = (
         staged.where(F.col("review_id").isNotNull() & F.col("review_body").isNotNull())
-        .select("review_id", word_set("review_body").alias("words"))
-        .where(F.size("words") >= min_words)
+        .where(word_count("review_body") >= min_words)
+        .select("review_id", F.array_sort(word_set("review_body")).alias("words"))
         .distinct()
-        .withColumn("set_id", F.xxhash64(F.array_sort("words")))
+        .withColumn("set_id", F.md5(F.array_join("words", " ")))
     )
     sets = docs.groupBy("set_id").agg(F.first("words").alias("words"))
     n = bands * rows_per_band

@@ -9,15 +9,16 @@ Pending batches are applied in ascending batch_id, optionally a bounded
 number per generation; since a line supersedes every version with a
 smaller (batch_id, line_no), the result equals applying them one by one.
 
-``append_feed_batches`` appends raw feed lines to a staged table
-partitioned by batch_id.  Batches already present (their partition
-folders exist) or listed in the append log are skipped, so the staged
-table is the same however often the job ran or wherever it stopped.
+``append_feed_batches`` appends raw feed lines to a staged table.  Every run
+writes a folder of its own and then logs the batches in it.  Only logged
+folders are read, so what a stopped run left behind is never part of the
+table, and its batches are appended anew.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from starboard.operators import cleaning
 from starboard.operators import feed as ops
 from starboard.schema import FEED_COLUMNS, FEED_SCHEMA
 from starboard.session import run_dir
-from starboard.sources.store import VersionedTable, list_subfolders, path_exists, read_table
+from starboard.sources.store import VersionedTable, path_exists, read_table
 from starboard.sources.tables import read_feed, read_reviews
 
 _DATA = "data"
@@ -78,27 +79,21 @@ def upsert_review_feed(
 def append_feed_batches(spark: SparkSession, data_dir: str, staged_root: str | None = None):
     """Append every delivered batch once to the staged raw feed table; returns that table."""
     root = staged_root or run_dir(spark, "staged_feed")
-    staged_path = os.path.join(root, "staged_feed")
     log_path = os.path.join(root, "appended_batches")
     feed = read_feed(spark, data_dir)
-    # Committed batches are the staged table's partition folders: listing names is enough.
-    present = [
-        (int(name.split("=", 1)[1]),)
-        for name in list_subfolders(spark, staged_path)
-        if name.startswith("batch_id=")
-    ]
-    seen = spark.createDataFrame(present, "batch_id bigint") if present else None
-    if path_exists(spark, log_path):
-        logged = read_table(spark, log_path).select("batch_id")
-        seen = logged if seen is None else seen.unionByName(logged)
-    pending = ops.append_once(feed, seen)
-    new_ids = pending.select("batch_id").distinct()
-    if not new_ids.isEmpty():
-        pending.write.mode("append").partitionBy("batch_id").parquet(staged_path)
-        new_ids.write.mode("append").parquet(log_path)
-    if not path_exists(spark, staged_path):
+    seen = read_table(spark, log_path) if path_exists(spark, log_path) else None
+    pending = ops.append_once(feed, None if seen is None else seen.select("batch_id"))
+    run = uuid.uuid4().hex
+    folder = os.path.join(root, "staged_feed", run)
+    pending.write.mode("errorifexists").parquet(folder)
+    # One file, so that the log names all batches of the run or none.
+    new_ids = read_table(spark, folder, FEED_SCHEMA).select("batch_id").distinct()
+    new_ids.withColumn("run", F.lit(run)).coalesce(1).write.mode("append").parquet(log_path)
+    runs = [row.run for row in read_table(spark, log_path).select("run").distinct().collect()]
+    if not runs:
         return spark.createDataFrame([], FEED_SCHEMA)
-    return read_table(spark, staged_path, FEED_SCHEMA).select(*FEED_COLUMNS)
+    folders = [os.path.join(root, "staged_feed", name) for name in sorted(runs)]
+    return spark.read.schema(FEED_SCHEMA).parquet(*folders).select(*FEED_COLUMNS)
 
 
 def conform_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

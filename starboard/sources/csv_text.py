@@ -3,7 +3,7 @@
 The exports arrive as whole file texts.  Records are cut out of each text
 with one regular expression that understands quoting (a quoted field may
 hold commas, line breaks and doubled quotes), so a multi-line record stays
-intact, then ``from_csv`` splits each record into fields.  Both are
+intact, and the same pattern splits each record into fields.  Both are
 built-in expressions: a file is parsed inside the task that reads it, with
 no shuffle and no Python.
 
@@ -23,7 +23,9 @@ from starboard.schema import REVIEW_COLUMNS
 # A quoted field: quotes around any text in which a quote appears doubled.  Written as
 # "unrolled" loops of character classes so that long fields need no deep backtracking.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_FIELD = rf'(?:{_QUOTED}[^,\r\n]*+|[^",\r\n][^,\r\n]*+|)'
+# Plain text up to the next comma or record end; only \n and \r\n end a record.
+_PLAIN = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
+_FIELD = rf"(?:{_QUOTED}{_PLAIN}|{_PLAIN})"
 # A record: fields separated by commas, ending before a line break outside quotes.
 RECORD_PATTERN = rf"{_FIELD}(?:,{_FIELD})*+"
 
@@ -38,13 +40,17 @@ _INT_COLUMNS = {"helpful_votes", "total_votes"}
 
 
 def _without_bom(text: Column) -> Column:
-    return F.when(text.startswith(_BOM), F.substring(text, 2, 1 << 30)).otherwise(text)
+    return F.when(text.startswith(_BOM), F.substr(text, F.lit(2))).otherwise(text)
+
+
+def _fields(record: Column) -> Column:
+    """The fields of a record, each still with its quotes and a comma before it."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",{_FIELD}"), F.lit(0))
 
 
 def field_count(record: Column) -> Column:
-    """Number of fields of a record: top-level commas plus one."""
-    bare = F.regexp_replace(record, _QUOTED, "")
-    return F.length(bare) - F.length(F.regexp_replace(bare, ",", "")) + 1
+    """Number of fields of a record."""
+    return F.size(_fields(record))
 
 
 def file_records(files: DataFrame) -> DataFrame:
@@ -68,10 +74,20 @@ def file_records(files: DataFrame) -> DataFrame:
     return exploded.withColumn("fields", field_count(F.col("record")))
 
 
-def _split(record: Column, width: int) -> Column:
-    schema = ", ".join(f"c{i} string" for i in range(width))
-    parsed = F.from_csv(record, schema, {"escape": '"', "mode": "PERMISSIVE"})
-    return F.array(*[F.nullif(parsed[f"c{i}"], F.lit("")) for i in range(width)])
+def _split(record: Column) -> Column:
+    """Values of a record's fields; an empty one is null."""
+
+    def value(field: Column) -> Column:
+        text = F.substr(field, F.lit(2))
+        inner = F.regexp_replace(text, rf"(?s)^({_QUOTED})(.*)$", "$1")
+        rest = F.substr(text, F.length(inner) + 1)
+        unquoted = F.replace(
+            F.substr(inner, F.lit(2), F.length(inner) - 2), F.lit('""'), F.lit('"')
+        )
+        quoted = text.rlike(rf"^{_QUOTED}")
+        return F.nullif(F.when(quoted, F.concat(unquoted, rest)).otherwise(text), F.lit(""))
+
+    return F.transform(_fields(record), value)
 
 
 def _typed(name: str, text: Column) -> Column:
@@ -102,8 +118,8 @@ def parse_review_files(files: DataFrame, columns: list[str] = REVIEW_COLUMNS):
     )
     named = good.select(
         "file_name",
-        _split(F.col("record"), width).alias("_values"),
-        _split(F.col("header"), width).alias("_names"),
+        _split(F.col("record")).alias("_values"),
+        _split(F.col("header")).alias("_names"),
     )
     out = [F.col("file_name")]
     for name in columns:

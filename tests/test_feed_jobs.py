@@ -36,6 +36,15 @@ def test_append_is_idempotent_across_reruns(spark, sf_mid):
     assert len(os.listdir(os.path.join(root, "staged_feed")))
 
 
+def test_append_after_a_stop_replaces_what_was_half_written(spark, sf_mid):
+    whole = rows_of_spark(jobs.append_feed_batches(spark, sf_mid))
+    root = tempfile.mkdtemp(prefix="append-")
+    # A run that stopped after three lines and before its log entry.
+    left = jobs.read_feed(spark, sf_mid).orderBy("batch_id", "line_no").limit(3)
+    left.write.parquet(os.path.join(root, "staged_feed", "stopped"))
+    assert rows_of_spark(jobs.append_feed_batches(spark, sf_mid, root)) == whole
+
+
 def test_upsert_rerun_changes_nothing_and_batches_apply_in_steps(spark, sf_mid):
     root = tempfile.mkdtemp(prefix="upsert-")
     stepwise = rows_of_spark(jobs.upsert_review_feed(spark, sf_mid, root, max_batches_per_generation=1))

@@ -47,11 +47,13 @@ def test_csv_to_parquet_replaces_output(spark, tmp_path):
     assert csv_to_parquet(spark, str(src), out, **opts) == 3
 
 
-def test_append_and_literal_rows(spark, tmp_path):
-    out = str(tmp_path / "stats")
-    schema = "period string, review_count int, product_id string"
-    write_rows(spark, [("2026-04", 1, "test_product")], schema, out)
-    append_table(spark.createDataFrame([("2026-05", 2, "other")], schema), out)
-    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
-    assert got == [("2026-04", 1, "test_product"), ("2026-05", 2, "other")]
-    assert dict(spark.read.parquet(out).dtypes)["review_count"] == "int"
+def test_written_rows_take_the_declared_types_and_keep_nulls(spark, tmp_path):
+    out = str(tmp_path / "counts")
+    # Made-up monthly counts: Python's integers must narrow to INT, and a missing month stays null.
+    write_rows(spark, [("p1", None, 3), ("p2", "2011-02", 41)], "product string, month string, n int", out)
+    append_table(spark.createDataFrame([("p3", "2011-03", None)], "product string, month string, n int"), out)
+    stored = spark.read.parquet(out)
+    assert dict(stored.dtypes) == {"product": "string", "month": "string", "n": "int"}
+    assert {r["product"]: (r["month"], r["n"]) for r in stored.collect()} == {
+        "p1": (None, 3), "p2": ("2011-02", 41), "p3": ("2011-03", None),
+    }

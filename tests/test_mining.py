@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 
-from starboard.operators import cleaning, models, text_mining
+from starboard.operators import cleaning, graph, models, text_mining
 from starboard.plans import mining
 from starboard.plans.review_sql import BY_PRODUCT_CTE, CLEAN_REVIEWS_CTE
 from starboard.sources.tables import read_reviews
@@ -113,6 +114,8 @@ def test_near_duplicates_against_all_pairs(spark, sf_small):
         ("XC", base.replace("small", "large")),
         ("XD", "completely different words about a kitchen blender that broke after one week"),
         ("XE", "too short"),
+        ("XF", "good " * 12),
+        ("XG", "good " * 15),
     ]
     staged = read_reviews(spark, sf_small)
     made = spark.createDataFrame(extra, "review_id string, review_body string")
@@ -125,9 +128,9 @@ def test_near_duplicates_against_all_pairs(spark, sf_small):
     for rid, body in rows.collect():
         if rid is None or body is None:
             continue
-        words = frozenset(w for w in body.lower().replace("\t", " ").replace("\n", " ").replace("\r", " ").split(" ") if w)
+        words = [w for w in re.split("[ \t\n\r]+", body.lower()) if w]
         if len(words) >= 10:
-            docs[rid].add(words)
+            docs[rid].add(frozenset(words))
     ids = sorted(docs)
     want = {}
     for i, a in enumerate(ids):
@@ -135,7 +138,7 @@ def test_near_duplicates_against_all_pairs(spark, sf_small):
             s = max(_jaccard(x, y) for x in docs[a] for y in docs[b])
             if s >= 0.9:
                 want[(a, b)] = s
-    assert ("XA", "XB") in got
+    assert ("XA", "XB") in got and ("XF", "XG") in got
     assert all(s >= 0.8 for s in got.values())
     found = sum(1 for k in want if k in got)
     assert found >= 0.95 * len(want)
@@ -235,3 +238,36 @@ def test_recommendations_beat_popularity(spark, sf_mid):
         model_hits += bool(set(picked) & later[c])
         base_hits += bool(set(baseline) & later[c])
     assert model_hits >= base_hits
+
+
+def test_components_of_a_long_chain_and_loops(spark):
+    chain = [(k, k + 1) for k in range(1, 400)] + [(7, 7), (900, 901), (901, 900), (None, 3)]
+    edges = spark.createDataFrame(chain, "a long, b long")
+    got = {r.node: r.component for r in graph.connected_components(edges).collect()}
+    assert got == {**{k: 1 for k in range(2, 401)}, 901: 900}
+
+
+def test_bias_scores_of_a_dense_community(spark):
+    # Made-up ratings: 60 harsh and 60 kind customers each rate the same 60 of 120 products.
+    rows = [
+        (f"c{kind}{c}", f"p{kind}{p}", 1 + 3 * kind + (c + p) % 2)
+        for kind in (0, 1) for c in range(60) for p in range(60)
+    ]
+    ratings = spark.createDataFrame(rows, "customer_id string, product_id string, star_rating int")
+    got = {r.product_id: r.quality for r in models.bias_adjusted_scores(ratings).collect()}
+    customers, products = sorted({r[0] for r in rows}), sorted({r[1] for r in rows})
+    a = np.zeros((len(rows), len(customers) + len(products)))
+    for k, (c, p, _) in enumerate(rows):
+        a[k, customers.index(c)] = a[k, len(customers) + products.index(p)] = 1
+    r = np.array([x[2] for x in rows], float)
+    want = np.linalg.solve(a.T @ a + 10 * np.eye(a.shape[1]), a.T @ (r - r.mean()))[len(customers):]
+    assert max(abs(got[p] - q) for p, q in zip(products, want)) < 1e-3
+
+
+def test_sample_does_not_depend_on_the_folder(spark, sf_mid, tmp_path):
+    read_reviews(spark, sf_mid).repartition(3).write.parquet(str(tmp_path / "review_records.parquet"))
+    one, other = (
+        sorted(map(tuple, mining.sample_reviews_by_rating(spark, d).collect()), key=str)
+        for d in (sf_mid, str(tmp_path))
+    )
+    assert one == other and one

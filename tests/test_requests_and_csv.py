@@ -11,6 +11,9 @@ from collections import Counter
 import duckdb
 import pytest
 
+from pyspark.sql import functions as F
+
+from starboard.sources import csv_text
 from starboard.plans import csv_files, requests
 from starboard.schema import REVIEW_COLUMNS
 from starboard.sources.csv_text import file_report, parse_review_files
@@ -146,6 +149,16 @@ def python_parse(name: str, text: str):
     return good, bad, repeats
 
 
+def test_quotes_and_carriage_returns_inside_plain_fields(spark):
+    # Made-up export: inch signs within unquoted fields, and a carriage return that ends nothing.
+    text = 'a,b,c\n5" lamp,7" tall,x\r\n"q, ""r""",one\rtwo,\n'
+    files = spark.createDataFrame([("f.csv", text)], "file_name string, file_text string")
+    records = csv_text.file_records(files).where("record_no > 0").orderBy("record_no")
+    got = [tuple(r.v) for r in records.select(csv_text._split(F.col("record")).alias("v")).collect()]
+    assert got == [('5" lamp', '7" tall', "x"), ('q, "r"', "one\rtwo", None)]
+    assert [r.fields for r in records.collect()] == [3, 3]
+
+
 def test_odd_csv_export(spark):
     files = spark.createDataFrame([("odd.csv", _ODD_FILE)], "file_name string, file_text string")
     good, bad = parse_review_files(files)
