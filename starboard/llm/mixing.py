@@ -61,11 +61,12 @@ def with_topic(docs: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> Data
 
     @F.pandas_udf("topic string, tokens long")
     def describe(texts: pd.Series) -> pd.DataFrame:
-        found = [_profile(text or "") for text in texts]
-        return pd.DataFrame({
-            "topic": [f"topic {(centres @ profile).argmax()}" for profile, _ in found],
-            "tokens": [n for _, n in found],
-        })
+        topics, tokens = [], []
+        for text in texts:
+            profile, n = _profile(text or "")
+            topics.append(f"topic {(centres @ profile).argmax()}")
+            tokens.append(n)
+        return pd.DataFrame({"topic": topics, "tokens": tokens})
 
     return docs.withColumn("_about", describe("text")).select(
         *docs.columns, F.col("_about.topic").alias("topic"), F.col("_about.tokens").alias("tokens")
@@ -94,7 +95,7 @@ def rake(
         before = fitted
         for margin, (code, _) in codes.items():
             now = np.bincount(code, fitted, len(wanted[margin]))
-            fitted = fitted * np.divide(wanted[margin], now, out=np.zeros_like(now), where=now > 0)[code]
+            fitted = fitted * np.divide(wanted[margin], now, out=np.zeros(len(now)), where=now > 0)[code]
         fitted = np.minimum(fitted, most)
         moved = abs(fitted - before).sum()
     return fitted
