@@ -9,7 +9,7 @@ second pass.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starboard.functions.dates import review_period
@@ -146,3 +146,58 @@ def helpfulness_by_product(clean: DataFrame) -> DataFrame:
         "helpful_ratio",
         F.when(F.col("total_votes") != 0, F.col("helpful_votes") / F.col("total_votes")),
     )
+
+
+def reviewer_retention(clean: DataFrame) -> DataFrame:
+    """Per cohort (month of the first review) and months since: its size, active reviewers and their share."""
+    month = (F.year("review_date") * 12 + F.month("review_date") - 1).alias("month")
+    # A reviewer has at most one entry per calendar month, so the set stays small.
+    reviewers = (
+        clean.where(F.col("customer_id").isNotNull())
+        .select("customer_id", month)
+        .groupBy("customer_id")
+        .agg(F.min("month").alias("first"), F.collect_set("month").alias("months"))
+    )
+    active = (
+        reviewers.select("first", F.explode("months").alias("month"))
+        .groupBy("first", (F.col("month") - F.col("first")).alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("active"))
+    )
+    # Everyone is active in the month of the first review.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active"))).over(Window.partitionBy("first"))
+    cohort = F.format_string("%04d-%02d", F.floor(F.col("first") / 12), F.col("first") % 12 + 1)
+    return active.withColumn("customers", size).select(
+        cohort.alias("cohort"), F.col("months_since").cast("int"), "customers", "active",
+        (F.col("active") / F.col("customers")).alias("share"),
+    )
+
+
+def product_rating_shifts(by_product: DataFrame) -> DataFrame:
+    """Per product the day that best splits its ratings into an earlier and a later level.
+
+    Ratings are first summed per product and day, so even the most reviewed
+    product has no more rows than days.  Of equally good days the earliest counts.
+    """
+    daily = by_product.groupBy("product_id", "review_date").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("star_rating").alias("stars")
+    )
+    product = Window.partitionBy("product_id")
+    earlier = product.orderBy("review_date").rowsBetween(Window.unboundedPreceding, -1)
+    a, b = F.col("reviews_before"), F.col("reviews_after")
+    splits = (
+        daily.select(
+            "product_id", "review_date", F.sum("n").over(earlier).alias("reviews_before"),
+            F.sum("stars").over(earlier).alias("stars_before"), F.sum("n").over(product).alias("total"),
+            F.sum("stars").over(product).alias("total_stars"),
+        )
+        .where(a.isNotNull())
+        .withColumn("reviews_after", F.col("total") - a)
+        .withColumn("avg_before", F.col("stars_before") / a)
+        .withColumn("avg_after", (F.col("total_stars") - F.col("stars_before")) / b)
+        .withColumn("weight", a * b / (a + b) * F.pow(F.col("avg_after") - F.col("avg_before"), F.lit(2.0)))
+        .withColumn("best", F.max("weight").over(product))
+        .where((F.col("best") > 0) & (F.col("weight") >= F.col("best") * (1 - 1e-9)))
+    )
+    columns = ["reviews_before", "reviews_after", "avg_before", "avg_after", "weight"]
+    first = splits.groupBy("product_id").agg(F.min(F.struct("review_date", *columns)).alias("s"))
+    return first.select("product_id", F.col("s.review_date").alias("shift_date"), *(f"s.{c}" for c in columns))

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starboard.operators.joins import spread_join
 from starboard.operators.ordering import with_position
 from starboard.operators.stats import LEADERBOARD_MEASURES
 
@@ -51,8 +52,10 @@ def product_document_pages(by_product: DataFrame, page_size: int = 1000) -> Data
         [F.col("product_id").asc(), F.col("star_rating").desc(), F.col("review_id").asc()],
         name="_pos",
     )
-    first = numbered.groupBy("product_id").agg(F.min("_pos").alias("_first"))
-    paged = numbered.join(first, "product_id").withColumn(
+    extents = numbered.groupBy("product_id").agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).cast("int").alias("total")
+    )
+    paged = spread_join(numbered, extents, ["product_id"], F.col("_pos")).withColumn(
         "page", ((F.col("_pos") - F.col("_first")) / page_size).cast("int") + 1
     )
     entry = F.struct(
@@ -62,9 +65,10 @@ def product_document_pages(by_product: DataFrame, page_size: int = 1000) -> Data
         F.date_format("review_date", "yyyy-MM-dd").alias("date"),
         F.col("review_body").alias("body"),
     )
-    pages = paged.groupBy("product_id", "page").agg(F.sort_array(F.collect_list(entry)).alias("_r"))
-    totals = by_product.groupBy("product_id").agg(F.count(F.lit(1)).cast("int").alias("total"))
-    return pages.join(totals, "product_id").select(
+    pages = paged.groupBy("product_id", "page").agg(
+        F.first("total").alias("total"), F.sort_array(F.collect_list(entry)).alias("_r")
+    )
+    return pages.select(
         "product_id",
         "page",
         "total",
@@ -147,55 +151,3 @@ def documents_from_json(payloads: DataFrame, schema: str) -> DataFrame:
     return payloads.select("cache_key", F.from_json("payload", schema).alias("doc")).select(
         "cache_key", "doc.*"
     )
-
-
-# Seconds a stored response stays valid.
-RESPONSE_TTL_SECONDS = 300
-
-
-def leaderboard_payloads(ranked_documents: DataFrame) -> DataFrame:
-    """(cache_key, payload) of leaderboard documents: the entries list as a JSON array."""
-    return ranked_documents.where(F.size("entries") > 0).select(
-        "cache_key", F.to_json("entries", {"ignoreNullFields": "false"}).alias("payload")
-    )
-
-
-def response_payloads(by_product: DataFrame, by_customer: DataFrame, ranked: DataFrame, n: int):
-    """(cache_key, payload) for every product, product-and-rating, customer and leaderboard response."""
-    products = documents_to_json(product_documents(by_product), "product_id", "product")
-    rated = product_rating_documents(by_product)
-    rated_json = rated.select(
-        F.concat(
-            F.lit("product:"), F.col("product_id"), F.lit(":rating:"), F.col("rating").cast("string")
-        ).alias("cache_key"),
-        F.to_json(F.struct(*rated.columns), {"ignoreNullFields": "false"}).alias("payload"),
-    )
-    customers = documents_to_json(customer_documents(by_customer), "customer_id", "customer")
-    boards = leaderboard_payloads(leaderboard_documents(ranked, n))
-    return products.unionByName(rated_json).unionByName(customers).unionByName(boards)
-
-
-def response_snapshot(payloads: DataFrame, as_of: str, ttl_seconds: int = RESPONSE_TTL_SECONDS):
-    """(cache_key, payload, expires_at): responses as stored at ``as_of`` (UTC) for ``ttl_seconds``."""
-    expires = F.lit(f"{as_of} UTC").cast("timestamp") + F.make_dt_interval(secs=F.lit(ttl_seconds))
-    return payloads.select("cache_key", "payload", expires.alias("expires_at"))
-
-
-def refresh_snapshot(
-    snapshot: DataFrame,
-    wanted_keys: DataFrame,
-    payloads: DataFrame,
-    as_of: str,
-    ttl_seconds: int = RESPONSE_TTL_SECONDS,
-) -> DataFrame:
-    """Keep unexpired stored responses; recompute wanted keys that are missing or expired.
-
-    Expired entries that nobody wants are dropped.  Only the keys to recompute
-    are taken from ``payloads`` (a semi-join on the key).
-    """
-    now = F.lit(f"{as_of} UTC").cast("timestamp")
-    fresh = snapshot.where(F.col("expires_at") > now)
-    wanted = wanted_keys.select("cache_key").distinct()
-    missing = wanted.join(fresh.select("cache_key"), "cache_key", "left_anti")
-    recomputed = response_snapshot(payloads.join(missing, "cache_key", "left_semi"), as_of, ttl_seconds)
-    return fresh.unionByName(recomputed)

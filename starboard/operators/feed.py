@@ -11,7 +11,7 @@ whether batches are applied one by one or together.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starboard.functions.dates import parse_review_date, utc_date
@@ -21,6 +21,10 @@ MERGED_COLUMNS = [
     "review_body", "source", "batch_id",
 ]
 
+VERSION_COLUMNS = [
+    "customer_id", "product_id", "star_rating", "review_date", "verified_purchase", "review_body",
+]
+
 # Tie-break among staged rows sharing a review_id: the greatest by these, nulls lowest.
 BASE_TIE_BREAK = [
     "total_votes", "helpful_votes", "star_rating", "review_body", "review_headline",
@@ -99,6 +103,26 @@ def latest_versions(*versions: DataFrame) -> DataFrame:
     return best.select("review_id", *[F.col(f"_v.{c}").alias(c) for c in _payload()])
 
 
+def version_history(staged: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every version that a review has had, numbered from 1, with the time it applied.
+
+    The staged row comes first, then each distinct valid feed line in delivery order.
+    """
+    delivered = valid_versions(feed.dropDuplicates(["batch_id", "line_no"])).select(
+        "review_id", F.col("delivered_at").alias("valid_from"), "batch_id", "line_no", *VERSION_COLUMNS
+    )
+    base = latest_versions(base_versions(staged)).select(
+        "review_id", F.lit(None).cast("timestamp").alias("valid_from"), "batch_id", "line_no", *VERSION_COLUMNS
+    )
+    order = Window.partitionBy("review_id").orderBy(
+        F.col("batch_id").asc_nulls_first(), F.col("line_no").asc_nulls_first()
+    )
+    return base.unionByName(delivered).select(
+        "review_id", F.row_number().over(order).alias("version"), "valid_from",
+        F.lead("valid_from").over(order).alias("valid_to"), "batch_id", "line_no", *VERSION_COLUMNS,
+    )
+
+
 def append_once(feed: DataFrame, already_appended: DataFrame | None) -> DataFrame:
     """Feed lines of batches not appended yet, one row per (batch_id, line_no)."""
     pending = feed

@@ -109,3 +109,8 @@ def feed_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_review_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed lines per delivery month and lateness bucket."""
     return ops.late_review_report(read_feed(spark, data_dir))
+
+
+def review_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version a review has had and when it applied, so that past answers can be explained."""
+    return ops.version_history(read_reviews(spark, data_dir), read_feed(spark, data_dir))

@@ -1,18 +1,20 @@
 """The load job: staged reviews to the two detail tables and the monthly stats tables.
 
-The staged reviews are read once with a declared schema, cleaned once, and
-the clean rows (only the columns the six tables use) are persisted so the
-six writes share one scan.  The three per-customer stats tables come from a
-single combined aggregation instead of three separate shuffles.  Rows whose
-key columns are null are written to a reject table with the reason.  Every
-table is replaced as a whole, so a rerun produces identical tables.  Row
-counts are read back from the written files' footers, without a second scan of the data.
+The clean rows, without their long texts, are persisted before the writes start,
+so that five of the six tables share one scan; the table with review texts reads
+the source itself.  The three per-customer stats tables come from one combined
+aggregation.  Rows whose key columns are null are written to a reject table with
+the reason.  Every table is replaced as a whole, so a rerun produces identical
+tables.  Each write reports its own success, so one failure does not hide the rest.
 """
 
 from __future__ import annotations
 
 import os
+import time
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,13 +25,12 @@ from starboard.operators.cleaning import clean_reviews, split_valid_keys
 from starboard.sources.store import write_table
 from starboard.sources.tables import read_reviews
 
-# Columns of the clean reviews that the six tables read.
-_LOAD_COLUMNS = [
-    "review_id", "customer_id", "product_id", "star_rating", "review_body", "review_date",
-    "verified_purchase",
+# Columns of the clean reviews that all tables but reviews_by_product read.
+_SHARED_COLUMNS = [
+    "review_id", "customer_id", "product_id", "star_rating", "review_date", "verified_purchase",
 ]
 
-_TABLES = [
+TABLES = [
     "reviews_by_product",
     "reviews_by_customer",
     "product_stats_by_period",
@@ -79,47 +80,88 @@ def store_reviews_by_customer(clean: DataFrame, path: str) -> int:
     )
 
 
-def build_review_tables(
+@dataclass(frozen=True)
+class LoadStep:
+    """Outcome of writing one table."""
+
+    table: str
+    path: str
+    rows: int
+    seconds: float
+    error: Exception | None = None
+
+
+def _attempt(table: str, path: str, write: Callable[[], int]) -> LoadStep:
+    start = time.monotonic()
+    try:
+        return LoadStep(table, path, write(), time.monotonic() - start)
+    except Exception as error:
+        return LoadStep(table, path, 0, time.monotonic() - start, error)
+
+
+def load_tables(
     spark: SparkSession, data_dir: str, out_dir: str, parallel_writes: int = 6
-) -> DataFrame:
-    """Load staged reviews into six stored tables below ``out_dir``; rows written per table.
+) -> list[LoadStep]:
+    """Write the six serving tables below ``out_dir``; one step per table, failed ones included.
 
-    The six writes are independent Spark jobs over the persisted clean rows and
-    are submitted together, so small tables do not wait behind large ones.
+    The writes are independent Spark jobs and are submitted together, so small
+    tables do not wait behind large ones.
     """
-    clean = clean_reviews(read_reviews(spark, data_dir)).select(*_LOAD_COLUMNS)
-    clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
-    combined = None
+    path = {name: os.path.join(out_dir, name) for name in TABLES}
+    start = time.monotonic()
+    cached = []
     try:
-        combined = stats.customer_period_stats(clean).persist(StorageLevel.MEMORY_AND_DISK)
+        clean = clean_reviews(read_reviews(spark, data_dir))
+        for make in (
+            lambda: clean.select(*_SHARED_COLUMNS), lambda: stats.customer_period_stats(cached[0])
+        ):
+            cached.append(make().persist(StorageLevel.MEMORY_AND_DISK))
+            cached[-1].count()
+        shared, combined = cached
         parts = stats.split_customer_period_stats(combined)
-        path = {name: os.path.join(out_dir, name) for name in _TABLES}
-        writes = {
-            "reviews_by_product": lambda: store_reviews_by_product(clean, path["reviews_by_product"]),
-            "reviews_by_customer": lambda: store_reviews_by_customer(
-                clean, path["reviews_by_customer"]
-            ),
-            "product_stats_by_period": lambda: store_stats(
-                stats.product_stats(clean), path["product_stats_by_period"], "product_id",
-                "review_count",
-            ),
+        monthly = {
+            "product_stats_by_period": stats.product_stats(shared),
+            "customer_stats_by_period": parts["customer_stats"],
+            "hater_stats_by_period": parts["hater_stats"],
+            "backer_stats_by_period": parts["backer_stats"],
         }
-        for table, part in [
-            ("customer_stats_by_period", parts["customer_stats"]),
-            ("hater_stats_by_period", parts["hater_stats"]),
-            ("backer_stats_by_period", parts["backer_stats"]),
-        ]:
-            id_column, count_column = _STATS_LAYOUT[table]
-            writes[table] = (
-                lambda part=part, table=table, id_column=id_column, count_column=count_column:
-                store_stats(part, path[table], id_column, count_column)
-            )
+
+        def write(table: str) -> int:
+            if table == "reviews_by_product":
+                return store_reviews_by_product(clean, path[table])
+            if table == "reviews_by_customer":
+                return store_reviews_by_customer(shared, path[table])
+            return store_stats(monthly[table], path[table], *_STATS_LAYOUT[table])
+
         with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
-            futures = {name: pool.submit(job) for name, job in writes.items()}
-            counts = {name: futures[name].result() for name in _TABLES}
+            return list(pool.map(lambda name: _attempt(name, path[name], lambda: write(name)), TABLES))
+    except Exception as error:
+        # The shared input failed, so no table was written.
+        return [LoadStep(name, path[name], 0, time.monotonic() - start, error) for name in TABLES]
     finally:
-        if combined is not None:
-            combined.unpersist()
-        clean.unpersist()
-    rows = [(name, int(n)) for name, n in counts.items()]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+        for df in cached:
+            df.unpersist()
+
+
+def build_review_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Load staged reviews into six stored tables below ``out_dir``; rows written per table."""
+    steps = load_tables(spark, data_dir, out_dir)
+    for step in steps:
+        if step.error is not None:
+            raise step.error
+    return spark.createDataFrame([(s.table, s.rows) for s in steps], "table_name string, row_count bigint")
+
+
+def load_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Run the load and report each table: success, rows, output path, error and duration."""
+    rows = []
+    for step in load_tables(spark, data_dir, out_dir):
+        ok = step.error is None
+        reason = "" if ok else str(step.error).strip() or type(step.error).__name__
+        summary = f"OK: {step.table} ({step.rows} rows)" if ok else f"ERROR: {step.table} - {reason}"
+        rows.append((step.table, ok, step.rows, step.path if ok else None, reason, step.seconds, summary))
+    return spark.createDataFrame(
+        rows,
+        "operation string, success boolean, rows_processed bigint, output_path string, "
+        "error_message string, duration_seconds double, summary string",
+    )

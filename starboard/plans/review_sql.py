@@ -305,3 +305,30 @@ SELECT product_id, count(*)::BIGINT AS reviews, sum(helpful_votes)::BIGINT AS he
        sum(total_votes)::BIGINT AS total_votes,
        sum(helpful_votes)::DOUBLE / nullif(sum(total_votes), 0) AS helpful_ratio
 FROM d GROUP BY ALL"""
+
+REVIEWER_RETENTION_SQL = f"""
+WITH active AS (
+    SELECT DISTINCT customer_id, date_trunc('month', review_date) AS month
+    FROM ({CLEAN_REVIEWS_SQL}) WHERE customer_id IS NOT NULL),
+cohorts AS (SELECT customer_id, min(month) AS first FROM active GROUP BY 1),
+sizes AS (SELECT first, count(*) AS customers FROM cohorts GROUP BY 1)
+SELECT strftime(first, '%Y-%m') AS cohort, date_diff('month', first, month)::INT AS months_since,
+       customers, count(*) AS active, count(*) / customers AS share
+FROM active JOIN cohorts USING (customer_id) JOIN sizes USING (first)
+GROUP BY first, month, customers
+"""
+
+PRODUCT_RATING_SHIFTS_SQL = f"""
+WITH reviews AS (SELECT product_id, review_date, star_rating FROM ({REVIEWS_BY_PRODUCT_SQL})),
+days AS (SELECT DISTINCT product_id, review_date AS day FROM reviews),
+splits AS (
+    SELECT product_id, day, count(*) FILTER (review_date < day) AS a, count(*) FILTER (review_date >= day) AS b,
+           avg(star_rating) FILTER (review_date < day) AS before, avg(star_rating) FILTER (review_date >= day) AS after
+    FROM days JOIN reviews USING (product_id) GROUP BY 1, 2),
+weighed AS (SELECT *, a * b / (a + b) * (before - after) ** 2 AS weight FROM splits WHERE a > 0),
+best AS (SELECT *, max(weight) OVER (PARTITION BY product_id) AS top FROM weighed)
+SELECT product_id, day AS shift_date, a AS reviews_before, b AS reviews_after, before AS avg_before,
+       after AS avg_after, weight
+FROM best WHERE top > 0 AND weight >= top * (1 - 1e-9)
+QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY day) = 1
+"""

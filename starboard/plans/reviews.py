@@ -23,6 +23,8 @@ from starboard.operators.stats import (
     VERIFIED_CUSTOMERS,
 )
 from starboard.plans.load import build_review_tables as _build_tables
+from starboard.operators.responses import STATS_TABLES
+from starboard.plans.load import load_report as _load_report
 from starboard.plans.load import store_reviews_by_customer, store_reviews_by_product, store_stats
 from starboard.session import run_dir
 from starboard.sources.store import read_table, write_table
@@ -36,11 +38,16 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_reviews(read_reviews(spark, data_dir))
 
 
-def _by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def _by_product(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+    """The product detail table, from the stored serving tables if their folder is given."""
+    if tables_dir:
+        return read_table(spark, os.path.join(tables_dir, "reviews_by_product"))
     return detail.reviews_by_product(_clean(spark, data_dir))
 
 
-def _by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def _by_customer(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+    if tables_dir:
+        return read_table(spark, os.path.join(tables_dir, "reviews_by_customer"))
     return detail.reviews_by_customer(_clean(spark, data_dir))
 
 
@@ -71,6 +78,7 @@ def quarantine_invalid_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
         "review_id", "customer_id", "product_id", "star_rating", "review_date", "reasons"
     )
     rejected.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    accepted_reviews(staged).write.mode("overwrite").parquet(os.path.join(out, "accepted"))
     return read_table(spark, os.path.join(out, "quarantine"))
 
 
@@ -141,19 +149,28 @@ def customer_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- leaderboards ---------------------------------------------------------------------
 
 
-def _month_top(spark, data_dir, measure, n, period):
+def _month_top(spark, data_dir, measure, n, period, tables_dir=None):
+    if tables_dir:
+        stored = read_table(spark, os.path.join(tables_dir, STATS_TABLES[measure.name]))
+        return leaderboards.top_from_stats(stored, measure, n, period)
     staged = leaderboards.staged_rows_of_month(read_reviews(spark, data_dir), period)
     return leaderboards.top_for_month(cleaning.clean_reviews(staged), measure, n, period)
 
 
-def top_products(spark: SparkSession, data_dir: str, n: int = 10, period: str = DEFAULT_PERIOD):
+def top_products(
+    spark: SparkSession, data_dir: str, n: int = 10, period: str = DEFAULT_PERIOD,
+    tables_dir: str | None = None,
+):
     """The n most reviewed products of one month."""
-    return _month_top(spark, data_dir, PRODUCTS, n, period)
+    return _month_top(spark, data_dir, PRODUCTS, n, period, tables_dir)
 
 
-def top_customers(spark: SparkSession, data_dir: str, n: int = 10, period: str = DEFAULT_PERIOD):
+def top_customers(
+    spark: SparkSession, data_dir: str, n: int = 10, period: str = DEFAULT_PERIOD,
+    tables_dir: str | None = None,
+):
     """The n customers with the most reviews in one month."""
-    return _month_top(spark, data_dir, CUSTOMERS, n, period)
+    return _month_top(spark, data_dir, CUSTOMERS, n, period, tables_dir)
 
 
 def top_verified_customers(
@@ -163,14 +180,20 @@ def top_verified_customers(
     return _month_top(spark, data_dir, VERIFIED_CUSTOMERS, n, period)
 
 
-def top_haters(spark: SparkSession, data_dir: str, n: int = 10, period: str = DEFAULT_PERIOD):
+def top_haters(
+    spark: SparkSession, data_dir: str, n: int = 10, period: str = DEFAULT_PERIOD,
+    tables_dir: str | None = None,
+):
     """The n customers with the most low-rated reviews in one month."""
-    return _month_top(spark, data_dir, HATERS, n, period)
+    return _month_top(spark, data_dir, HATERS, n, period, tables_dir)
 
 
-def top_backers(spark: SparkSession, data_dir: str, n: int = 10, period: str = DEFAULT_PERIOD):
+def top_backers(
+    spark: SparkSession, data_dir: str, n: int = 10, period: str = DEFAULT_PERIOD,
+    tables_dir: str | None = None,
+):
     """The n customers with the most high-rated reviews in one month."""
-    return _month_top(spark, data_dir, BACKERS, n, period)
+    return _month_top(spark, data_dir, BACKERS, n, period, tables_dir)
 
 
 def _range_top(spark, data_dir, measure, n, start_date, end_date):
@@ -272,27 +295,32 @@ def _most_reviewed(by_key: DataFrame, key: str) -> str | None:
     return top[0][key] if top else None
 
 
-def product_reviews(spark: SparkSession, data_dir: str, product_id: str | None = None):
+def product_reviews(
+    spark: SparkSession, data_dir: str, product_id: str | None = None, tables_dir: str | None = None
+):
     """All stored reviews of one product (by default the most reviewed one), in lookup order."""
-    by_product = _by_product(spark, data_dir)
+    by_product = _by_product(spark, data_dir, tables_dir)
     if product_id is None:
         product_id = _most_reviewed(by_product, "product_id")
     return lookups.product_reviews(by_product, product_id)
 
 
 def product_reviews_by_rating(
-    spark: SparkSession, data_dir: str, product_id: str | None = None, rating: int = 5
+    spark: SparkSession, data_dir: str, product_id: str | None = None, rating: int = 5,
+    tables_dir: str | None = None,
 ):
     """Stored reviews of one product with one rating (by default the most reviewed product)."""
-    by_product = _by_product(spark, data_dir)
+    by_product = _by_product(spark, data_dir, tables_dir)
     if product_id is None:
         product_id = _most_reviewed(by_product, "product_id")
     return lookups.product_reviews_by_rating(by_product, product_id, rating)
 
 
-def customer_reviews(spark: SparkSession, data_dir: str, customer_id: str | None = None):
+def customer_reviews(
+    spark: SparkSession, data_dir: str, customer_id: str | None = None, tables_dir: str | None = None
+):
     """All stored reviews by one customer (by default the most active one), newest first."""
-    by_customer = _by_customer(spark, data_dir)
+    by_customer = _by_customer(spark, data_dir, tables_dir)
     if customer_id is None:
         customer_id = _most_reviewed(by_customer, "customer_id")
     return lookups.customer_reviews(by_customer, customer_id)
@@ -344,28 +372,6 @@ def product_documents_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.documents_to_json(docs, "product_id", "product")
 
 
-DEFAULT_AS_OF = "2017-07-01 00:00:00"
-
-
-def response_cache_snapshot(
-    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, n: int = 10
-) -> DataFrame:
-    """Every response the review service returns, as (cache_key, payload, expires_at).
-
-    Covers each product, product and rating, customer, and each month's four
-    leaderboards at the default size ``n``; entries expire five minutes after
-    ``as_of``.  A key-value cache can load the table as is.
-    """
-    clean = _clean(spark, data_dir)
-    payloads = documents.response_payloads(
-        detail.reviews_by_product(clean),
-        detail.reviews_by_customer(clean),
-        leaderboards.top_per_period(clean, n),
-        n,
-    )
-    return documents.response_snapshot(payloads, as_of)
-
-
 # ---- load -----------------------------------------------------------------------------
 
 
@@ -374,6 +380,11 @@ def build_review_tables(spark: SparkSession, data_dir: str, out_dir: str | None
     return _build_tables(spark, data_dir, out_dir or run_dir(spark, "tables"))
 
 
+def load_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load job with a report of each table's success, rows, path, error and duration."""
+    return _load_report(spark, data_dir, out_dir or run_dir(spark, "tables"))
+
+
 # ---- analytics ------------------------------------------------------------------------
 
 
@@ -411,3 +422,13 @@ def review_length_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def helpfulness_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.helpfulness_by_product(_clean(spark, data_dir))
+
+
+def reviewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cohorts of reviewers by first review, and how many write in each later month."""
+    return analytics.reviewer_retention(_clean(spark, data_dir))
+
+
+def product_rating_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day at which each product's ratings changed level most."""
+    return analytics.product_rating_shifts(_by_product(spark, data_dir))

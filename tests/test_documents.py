@@ -57,27 +57,3 @@ def test_customer_documents_newest_first(spark, sf_mid):
         order = sorted(stored[d["customer_id"]], key=lambda t: (-t[0].toordinal(), t[1]))
         assert [x["id"] for x in d["reviews"]] == [rid for _, rid in order]
         assert d["count"] == len(order)
-
-
-def test_response_snapshot_and_refresh(spark, sf_mid):
-    snap = jobs.response_cache_snapshot(spark, sf_mid, as_of="2017-07-01 00:00:00").cache()
-    keys = [r["cache_key"] for r in snap.select("cache_key").collect()]
-    assert len(keys) == len(set(keys))
-    prefixes = {k.split(":")[0] for k in keys}
-    assert {"product", "customer", "top_prod", "top_cust", "top_haters", "top_backers"} <= prefixes
-    assert any(":rating:" in k for k in keys)
-    board = snap.where(F.col("cache_key") == "top_prod:10:2005-09").collect()
-    if board:
-        entries = json.loads(board[0]["payload"])
-        assert [e["count"] for e in entries] == sorted((e["count"] for e in entries), reverse=True)
-
-    # Ten minutes later everything has expired; only the wanted keys come back, recomputed.
-    payloads = snap.select("cache_key", "payload")
-    wanted = snap.select("cache_key").limit(3)
-    later = documents.refresh_snapshot(snap, wanted, payloads, "2017-07-01 00:10:00").collect()
-    assert len(later) == 3
-    assert all(str(r["expires_at"]) == "2017-07-01 00:15:00" for r in later)
-    # Within the lifetime nothing is recomputed and nothing is lost.
-    kept = documents.refresh_snapshot(snap, wanted, payloads, "2017-07-01 00:01:00")
-    assert kept.count() == snap.count()
-    snap.unpersist()

@@ -51,6 +51,8 @@ CASES = [
     "vine_rating_comparison",
     "review_length_by_rating",
     "helpfulness_by_product",
+    "reviewer_retention",
+    "product_rating_shifts",
 ]
 
 
