@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starboard.sources.store import path_exists
+from starboard.sources.store import list_subfolders, path_exists
 
 
 def epoch_path(root: str, epoch_id: int) -> str:
@@ -34,6 +36,42 @@ def read_epochs(spark: SparkSession, root: str, schema, before: int | None = Non
     return df
 
 
+def _folders(end: int, start: int = 0) -> Iterator[int]:
+    """Epochs whose merged folders together cover the epochs from ``start`` up to before ``end``."""
+    while end > start:
+        yield end - 1
+        end -= end & -end
+
+
+def merge_epoch(
+    rows: DataFrame, root: str, epoch_id: int, schema: T.StructType, merge: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Merge one micro-batch into the table at ``root``.
+
+    An epoch's folder also takes in the folders of the epochs before it, one epoch
+    in every second case, two in every fourth, and so on.  A row is thus rewritten,
+    and the table read from, a number of times that grows with the logarithm of the
+    epochs.  Earlier folders are only read, so running an epoch again is harmless.
+    """
+    end = epoch_id + 1
+    earlier = [epoch_path(root, e) for e in _folders(epoch_id, end - (end & -end))]
+    if earlier:
+        rows = rows.unionByName(rows.sparkSession.read.schema(schema).parquet(*earlier))
+    write_epoch(merge(rows), root, epoch_id)
+
+
+def read_merged(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Rows of a table written by ``merge_epoch``, still to be merged across its few folders."""
+    finished = [
+        name for name in list_subfolders(spark, root)
+        if name.startswith("epoch=") and path_exists(spark, os.path.join(root, name, "_SUCCESS"))
+    ]
+    if not finished:
+        return spark.createDataFrame([], schema)
+    newest = int(max(finished).removeprefix("epoch="))
+    return spark.read.schema(schema).parquet(*(epoch_path(root, e) for e in _folders(newest + 1)))
+
+
 def run_to_completion(stream_writer, available_now: bool = True):
     """Start a stream; with ``available_now`` process everything present, then stop."""
     if available_now:

@@ -5,18 +5,12 @@
 anti-joins the lines already staged for the same batches (reading only
 those batch folders), then writes its rows into its own epoch folder.
 
-``track_reviews`` keeps the latest valid version of every review and the
-running monthly counts derived from it.  The current version of each
-review lives in the stream's state store (``applyInPandasWithState`` keyed
-by review_id, checkpointed with the stream), so a micro-batch touches only
-the reviews it carries, however long the history.  When a line is newer
-than the stored version (greater batch_id, then line_no) the state advances
-and emits the previous and the new version; the sink writes the new
-versions and count deltas: +1 where the review now counts, -1 where its
-previous version counted.  Re-sent lines and stale versions change
-nothing.  Late reviews are applied like any other line and count in their
-own month, however late they arrive.  Final tables are the latest version
-per review id and the sums of the deltas.
+``track_reviews`` keeps the latest valid version of every review: the one with the
+greatest (batch_id, line_no).  Each micro-batch is merged by review_id into the
+stored table (see ``epochs.merge_epoch``).  Re-sent lines and stale versions change
+nothing, and late reviews are applied like any other line.  Monthly counts are
+aggregated from the latest versions, so a review that moves to another product or
+month is counted where it is now.
 """
 
 from __future__ import annotations
@@ -26,12 +20,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from starboard.functions.dates import review_period
 from starboard.operators.feed import valid_versions
 from starboard.schema import FEED_COLUMNS, FEED_SCHEMA
-from starboard.streaming.epochs import read_epochs, run_to_completion, write_epoch
+from starboard.operators.stats import is_high, is_low
+from starboard.streaming.epochs import merge_epoch, read_epochs, read_merged, run_to_completion, write_epoch
 
 VERSION_SCHEMA = T.StructType(
     [
@@ -47,23 +41,6 @@ VERSION_SCHEMA = T.StructType(
 )
 VERSION_COLUMNS = [f.name for f in VERSION_SCHEMA.fields]
 
-PRODUCT_DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("period", T.StringType()),
-        T.StructField("product_id", T.StringType()),
-        T.StructField("delta", T.LongType()),
-    ]
-)
-CUSTOMER_DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("period", T.StringType()),
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("delta", T.LongType()),
-        T.StructField("bad_delta", T.LongType()),
-        T.StructField("good_delta", T.LongType()),
-    ]
-)
-
 
 def feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None):
     """The feed folder as a stream of lines, with the feed's declared schema."""
@@ -79,12 +56,10 @@ def feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: in
 def _land_batch(spark: SparkSession, staged_dir: str):
     def apply(batch: DataFrame, epoch_id: int) -> None:
         lines = batch.dropDuplicates(["batch_id", "line_no"])
-        ids = [r["batch_id"] for r in lines.select("batch_id").distinct().collect()]
-        if not ids:
-            return
         earlier = read_epochs(spark, staged_dir, FEED_SCHEMA, before=epoch_id)
         if earlier is not None:
-            seen = earlier.where(F.col("batch_id").isin(ids)).select("batch_id", "line_no")
+            ids = lines.select("batch_id").distinct()
+            seen = earlier.select("batch_id", "line_no").join(ids, "batch_id", "left_semi")
             lines = lines.join(seen, ["batch_id", "line_no"], "left_anti")
         write_epoch(lines.select(*FEED_COLUMNS), staged_dir, epoch_id, ["batch_id"])
 
@@ -116,114 +91,13 @@ def staged_feed(spark: SparkSession, staged_dir: str) -> DataFrame:
     return df.select(*FEED_COLUMNS)
 
 
-# ---- latest versions and running counts ---------------------------------------------------
-
-
-def _order_key() -> F.Column:
-    return F.struct(F.col("batch_id"), F.col("line_no"))
+# ---- latest versions and monthly counts ---------------------------------------------------
 
 
 def _latest_per_review(df: DataFrame) -> DataFrame:
-    best = df.groupBy("review_id").agg(
-        F.max(F.struct(_order_key().alias("k"), *[F.col(c) for c in VERSION_COLUMNS[1:]])).alias("_v")
-    )
-    return best.select("review_id", *[F.col(f"_v.{c}").alias(c) for c in VERSION_COLUMNS[1:]])
-
-
-def _product_deltas(rows: DataFrame, sign: int) -> DataFrame:
-    return rows.select(
-        review_period("review_date").alias("period"), "product_id", F.lit(sign).cast("long").alias("delta")
-    )
-
-
-def _customer_deltas(rows: DataFrame, sign: int) -> DataFrame:
-    rated = F.col("star_rating")
-    return rows.where(F.col("customer_id").isNotNull()).select(
-        review_period("review_date").alias("period"),
-        "customer_id",
-        F.lit(sign).cast("long").alias("delta"),
-        F.when(rated <= 2, sign).otherwise(0).cast("long").alias("bad_delta"),
-        F.when(rated >= 4, sign).otherwise(0).cast("long").alias("good_delta"),
-    )
-
-
-# State kept per review id: its current version; the date as days since 1970-01-01.
-_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("line_no", T.IntegerType()),
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("product_id", T.StringType()),
-        T.StructField("star_rating", T.IntegerType()),
-        T.StructField("day", T.IntegerType()),
-        T.StructField("verified_purchase", T.StringType()),
-    ]
-)
-_STATE_FIELDS = [f.name for f in _STATE_SCHEMA.fields]
-
-# Output of the state update: the review's previous version (null when new) and its new one.
-_CHANGE_SCHEMA = T.StructType(
-    [T.StructField("review_id", T.StringType())]
-    + [T.StructField(f"old_{f.name}", f.dataType) for f in _STATE_SCHEMA.fields]
-    + [T.StructField(f"new_{f.name}", f.dataType) for f in _STATE_SCHEMA.fields]
-)
-
-
-def _version_advancer():
-    """The per-review state update, built here so it is shipped to workers by value."""
-    fields = list(_STATE_FIELDS)
-    columns = _CHANGE_SCHEMA.fieldNames()
-
-    def advance(key, batches, state):
-        """Keep the version with the greatest (batch_id, line_no); emit (old, new) when it advances."""
-        import pandas as pd
-
-        old = tuple(state.get) if state.exists else None
-        best = old
-        for pdf in batches:
-            for row in pdf[fields].itertuples(index=False, name=None):
-                if best is None or (row[0], row[1]) > (best[0], best[1]):
-                    best = row
-        if best is not None and (old is None or (best[0], best[1]) > (old[0], old[1])):
-            best = tuple(None if pd.isna(v) else v for v in best)
-            state.update(best)
-            empty = (None,) * len(fields)
-            yield pd.DataFrame([(key[0], *(old if old is not None else empty), *best)], columns=columns)
-
-    return advance
-
-
-def _version_rows(changes: DataFrame, prefix: str) -> DataFrame:
-    return changes.where(F.col(f"{prefix}batch_id").isNotNull()).select(
-        "review_id",
-        F.col(f"{prefix}customer_id").alias("customer_id"),
-        F.col(f"{prefix}product_id").alias("product_id"),
-        F.col(f"{prefix}star_rating").alias("star_rating"),
-        F.date_from_unix_date(F.col(f"{prefix}day")).alias("review_date"),
-        F.col(f"{prefix}verified_purchase").alias("verified_purchase"),
-        F.col(f"{prefix}batch_id").alias("batch_id"),
-        F.col(f"{prefix}line_no").alias("line_no"),
-    )
-
-
-def _write_changes(out_dir: str):
-    versions_dir = os.path.join(out_dir, "versions")
-    products_dir = os.path.join(out_dir, "product_deltas")
-    customers_dir = os.path.join(out_dir, "customer_deltas")
-
-    def apply(changes: DataFrame, epoch_id: int) -> None:
-        changes = changes.cache()
-        new, old = _version_rows(changes, "new_"), _version_rows(changes, "old_")
-        write_epoch(new, versions_dir, epoch_id)
-        write_epoch(
-            _product_deltas(new, 1).unionByName(_product_deltas(old, -1)), products_dir, epoch_id
-        )
-        write_epoch(
-            _customer_deltas(new, 1).unionByName(_customer_deltas(old, -1)), customers_dir, epoch_id
-        )
-        changes.unpersist()
-
-    return apply
+    rest = [c for c in VERSION_COLUMNS if c != "review_id"]
+    best = df.groupBy("review_id").agg(F.max(F.struct("batch_id", "line_no", F.struct(*rest).alias("row"))).alias("v"))
+    return best.select("review_id", "v.row.*").select(*VERSION_COLUMNS)
 
 
 def track_reviews(
@@ -234,51 +108,38 @@ def track_reviews(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Stream feed files into latest review versions and running monthly count deltas."""
-    lines = valid_versions(feed_stream(spark, landing_dir, max_files_per_trigger)).select(
-        "review_id", "batch_id", "line_no", "customer_id", "product_id", "star_rating",
-        F.unix_date("review_date").alias("day"), "verified_purchase",
-    )
-    changes = lines.groupBy("review_id").applyInPandasWithState(
-        _version_advancer(), _CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    """Stream feed files into the table of latest review versions at ``out_dir``."""
+
+    def merge(lines: DataFrame, epoch_id: int) -> None:
+        merge_epoch(lines, out_dir, epoch_id, VERSION_SCHEMA, _latest_per_review)
+
     writer = (
-        changes.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_write_changes(out_dir))
+        valid_versions(feed_stream(spark, landing_dir, max_files_per_trigger))
+        .select(*VERSION_COLUMNS)
+        .writeStream.option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(merge)
     )
     return run_to_completion(writer, available_now)
 
 
 def latest_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per review id: its latest valid version."""
-    df = read_epochs(spark, os.path.join(out_dir, "versions"), VERSION_SCHEMA)
-    if df is None:
-        return spark.createDataFrame([], VERSION_SCHEMA)
-    return _latest_per_review(df.select(*VERSION_COLUMNS)).select(*VERSION_COLUMNS)
+    return _latest_per_review(read_merged(spark, out_dir, VERSION_SCHEMA))
 
 
 def monthly_product_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Reviews per (period, product_id) among the latest versions, from the stored deltas."""
-    df = read_epochs(spark, os.path.join(out_dir, "product_deltas"), PRODUCT_DELTA_SCHEMA)
-    if df is None:
-        return spark.createDataFrame([], "period string, product_id string, review_count bigint")
-    counts = df.groupBy("period", "product_id").agg(F.sum("delta").alias("review_count"))
-    return counts.where(F.col("review_count") > 0)
+    """Reviews per (period, product_id) among the latest versions."""
+    return latest_reviews(spark, out_dir).groupBy(
+        review_period("review_date").alias("period"), "product_id"
+    ).agg(F.count(F.lit(1)).alias("review_count"))
 
 
 def customer_monthly_stats(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All, low-rated and high-rated reviews per (period, customer_id), from the stored deltas."""
-    df = read_epochs(spark, os.path.join(out_dir, "customer_deltas"), CUSTOMER_DELTA_SCHEMA)
-    if df is None:
-        return spark.createDataFrame(
-            [],
-            "period string, customer_id string, review_count bigint, bad_reviews_count bigint, "
-            "good_reviews_count bigint",
-        )
-    counts = df.groupBy("period", "customer_id").agg(
-        F.sum("delta").alias("review_count"),
-        F.sum("bad_delta").alias("bad_reviews_count"),
-        F.sum("good_delta").alias("good_reviews_count"),
+    """All, low-rated and high-rated reviews per (period, customer_id) among the latest versions."""
+    return latest_reviews(spark, out_dir).where(F.col("customer_id").isNotNull()).groupBy(
+        review_period("review_date").alias("period"), "customer_id"
+    ).agg(
+        F.count(F.lit(1)).alias("review_count"),
+        F.count_if(is_low()).alias("bad_reviews_count"),
+        F.count_if(is_high()).alias("good_reviews_count"),
     )
-    return counts.where(F.col("review_count") > 0)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from starboard.schema import FEED_SCHEMA
-from starboard.streaming import feed_streams
+from starboard.streaming import epochs, feed_streams
+from starboard.streaming.feed_streams import VERSION_SCHEMA
 
 T0 = dt.datetime(2017, 3, 1, 12, 0, 0)
 
@@ -82,6 +83,22 @@ def test_upserts_and_running_counts_follow_latest_versions(spark, tmp_path):
     }
 
 
+def test_merged_table_stays_right_and_small_over_many_epochs(spark, tmp_path):
+    root, schema = str(tmp_path / "t"), VERSION_SCHEMA
+    assert epochs.read_merged(spark, root, schema).isEmpty()
+    newest = {}
+    for epoch in range(11):
+        # Made-up versions: every epoch renews one review and adds another.
+        lines = [("r0", "c", "p", epoch, None, "Y", epoch, 1), (f"r{epoch + 1}", "c", "p", 1, None, "Y", epoch, 2)]
+        newest |= {line[0]: epoch for line in lines}
+        batch = spark.createDataFrame(lines, schema)
+        for _ in range(1 + epoch % 2):
+            epochs.merge_epoch(batch, root, epoch, schema, feed_streams._latest_per_review)
+    stored = epochs.read_merged(spark, root, schema)
+    assert len({f.rsplit("/", 2)[-2] for f in stored.inputFiles()}) == 3
+    assert {r.review_id: r.batch_id for r in feed_streams.latest_reviews(spark, root).collect()} == newest
+
+
 def test_csv_folder_ingests_each_file_once(spark, tmp_path):
     from starboard.schema import REVIEW_COLUMNS
     from starboard.sources.csv_text import parse_review_files
