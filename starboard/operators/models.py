@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from starboard.operators.cleaning import distinct_rows
 from starboard.operators.iterative import cut_lineage
+from starboard.operators.joins import spread_join
 from starboard.operators.ordering import with_position
 
 # ---- bias-adjusted product scores ---------------------------------------------------------
@@ -164,7 +165,6 @@ def recommend_products(
     alpha: float = 1.0,
     max_iter: int = 15,
     seed: int = 7,
-    broadcast_limit: int = 1_000_000,
 ) -> DataFrame:
     """Top-k unreviewed products for each active reviewer, learned from who reviewed what.
 
@@ -220,17 +220,13 @@ def recommend_products(
         als_picks = recs if als_picks is None else als_picks.unionByName(recs)
     als_candidates = als_picks.join(users, "user").join(items, "item").select("customer_id", "product_id")
 
-    # The popular products each depth group needs: one row per (depth, product) with
-    # pop_rank <= depth; at most twice the largest depth rows in total.
-    top_lists = None
-    for depth in depths:
-        part = popular.where(F.col("pop_rank") <= depth).select(F.lit(depth).alias("depth"), "product_id")
-        top_lists = part if top_lists is None else top_lists.unionByName(part)
-    if 2 * depths[-1] <= broadcast_limit:
-        top_lists = F.broadcast(top_lists)
-    pop_candidates = active.select("customer_id", "depth").join(top_lists, "depth").select(
-        "customer_id", "product_id"
-    )
+    # Each reviewer looks up the popular products by rank, as many as their depth; every
+    # reviewer asks for the first ranks, so these lookups are spread over many tasks.
+    wanted = active.select("customer_id", F.explode(F.sequence(F.lit(1), F.col("depth"))).alias("pop_rank"))
+    pop_candidates = spread_join(
+        wanted.withColumn("pop_rank", F.col("pop_rank").cast("bigint")),
+        popular.select("pop_rank", "product_id"), ["pop_rank"], F.col("customer_id"),
+    ).select("customer_id", "product_id")
 
     candidates = (
         als_candidates.unionByName(pop_candidates)
