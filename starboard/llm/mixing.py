@@ -34,9 +34,8 @@ def _profile(text: str) -> tuple[np.ndarray, int]:
     return counts / max(np.linalg.norm(counts), 1e-9), len(words)
 
 
-def fit_topics(texts: list[str], topics: int = TOPICS, seed: int = 1) -> np.ndarray:
-    """Centres of ``topics`` groups of texts with similar words (spherical k-means)."""
-    profiles = np.array([_profile(text)[0] for text in texts] or [np.zeros(_WIDTH)])
+def fit_topics(profiles: np.ndarray, topics: int = TOPICS, seed: int = 1) -> np.ndarray:
+    """Centres of ``topics`` groups of texts with similar profiles (spherical k-means)."""
     rarity = np.log((1 + len(profiles)) / (1 + (profiles > 0).sum(axis=0)))
     random = np.random.default_rng(seed)
     centres = (profiles * rarity)[random.choice(len(profiles), topics, len(profiles) < topics)]
@@ -55,9 +54,14 @@ def with_topic(docs: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> Data
     a hash of their ids; every document gets one.
     """
     ids = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(max_documents)
-    # Profiles need some hundred words; the sample reads no more of a very long text.
-    sample = docs.join(F.broadcast(ids), "doc_id", "left_semi").orderBy("doc_id")
-    centres = fit_topics([row.text or "" for row in sample.select(F.left("text", F.lit(20_000)).alias("text")).collect()])
+
+    @F.pandas_udf("binary")
+    def profile(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: _profile(text or "")[0].astype(np.float32).tobytes())
+
+    sample = docs.join(F.broadcast(ids), "doc_id", "left_semi").select("doc_id", profile("text").alias("profile"))
+    profiles = [np.frombuffer(row.profile, np.float32) for row in sample.orderBy("doc_id").collect()]
+    centres = fit_topics(np.array(profiles or [np.zeros(_WIDTH)], float))
 
     @F.pandas_udf("topic string, tokens long")
     def describe(texts: pd.Series) -> pd.DataFrame:
