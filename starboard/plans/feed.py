@@ -42,6 +42,25 @@ def _write_generation(table: VersionedTable, merged: DataFrame, applied: DataFra
     return path
 
 
+def stored_base(spark: SparkSession, data_dir: str, table: VersionedTable) -> str:
+    """Folder of the current generation; the staged reviews become the first one."""
+    current = table.current_path()
+    if current is None:
+        base = ops.latest_versions(ops.base_versions(read_reviews(spark, data_dir)))
+        current = _write_generation(table, base, spark.createDataFrame([], "batch_id bigint"))
+    return current
+
+
+def generation_reviews(spark: SparkSession, path: str) -> DataFrame:
+    """Merged reviews of one generation."""
+    return read_table(spark, os.path.join(path, _DATA))
+
+
+def generation_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Ids of the feed batches that one generation has applied."""
+    return read_table(spark, os.path.join(path, _APPLIED))
+
+
 def upsert_review_feed(
     spark: SparkSession,
     data_dir: str,
@@ -50,30 +69,20 @@ def upsert_review_feed(
 ) -> DataFrame:
     """Merge every delivered feed batch into the clean review table; returns the merged table."""
     table = VersionedTable(spark, table_root or run_dir(spark, "merged_reviews"))
-    current = table.current_path()
-    if current is None:
-        base = ops.latest_versions(ops.base_versions(read_reviews(spark, data_dir)))
-        empty = spark.createDataFrame([], "batch_id bigint")
-        current = _write_generation(table, base, empty)
-
+    current = stored_base(spark, data_dir, table)
     feed = read_feed(spark, data_dir)
-    applied = read_table(spark, os.path.join(current, _APPLIED))
-    pending_ids = [
-        r["batch_id"]
-        for r in feed.select("batch_id").distinct().join(applied, "batch_id", "left_anti")
-        .orderBy("batch_id").collect()
-    ]
-    step = max_batches_per_generation or max(len(pending_ids), 1)
-    for start in range(0, len(pending_ids), step):
-        chunk = pending_ids[start:start + step]
-        lines = feed.where(F.col("batch_id").isin(chunk))
-        stored = read_table(spark, os.path.join(current, _DATA))
-        merged = ops.latest_versions(ops.stored_versions(stored), ops.feed_versions(lines))
-        done = read_table(spark, os.path.join(current, _APPLIED)).unionByName(
-            spark.createDataFrame([(int(b),) for b in chunk], "batch_id bigint")
-        )
-        current = _write_generation(table, merged, done)
-    return read_table(spark, os.path.join(current, _DATA)).select(*ops.MERGED_COLUMNS)
+    delivered = feed.select("batch_id").distinct()
+    while True:
+        applied = generation_batches(spark, current)
+        pending = delivered.join(applied, "batch_id", "left_anti")
+        if max_batches_per_generation:
+            pending = pending.orderBy("batch_id").limit(max_batches_per_generation)
+        if pending.isEmpty():
+            return generation_reviews(spark, current).select(*ops.MERGED_COLUMNS)
+        lines = feed.join(pending, "batch_id", "left_semi")
+        stored = ops.stored_versions(generation_reviews(spark, current))
+        merged = ops.latest_versions(stored, ops.feed_versions(lines))
+        current = _write_generation(table, merged, applied.unionByName(pending))
 
 
 def append_feed_batches(spark: SparkSession, data_dir: str, staged_root: str | None = None):

@@ -77,3 +77,22 @@ SELECT delivery_month,
             ELSE 'stale' END AS bucket,
        count(*)::BIGINT AS lines, max(lag_days)::INT AS max_lag_days
 FROM lagged GROUP BY ALL"""
+
+# The merged reviews without and with the feed, counted by month in the four measures.
+REFRESH_SERVING_TABLES_SQL = f"""WITH before AS (
+  WITH review_feed AS (SELECT * FROM review_feed LIMIT 0)
+  SELECT * FROM ({UPSERT_REVIEW_FEED_SQL})
+), after AS (
+  SELECT * FROM ({UPSERT_REVIEW_FEED_SQL})
+), reviews AS (
+  SELECT *, 1 AS was, 0 AS now FROM before UNION ALL SELECT *, 0, 1 FROM after
+), counted AS (
+  SELECT 'products' AS measure, product_id AS id, * FROM reviews
+  UNION ALL SELECT 'customers', customer_id, * FROM reviews
+  UNION ALL SELECT 'haters', customer_id, * FROM reviews WHERE star_rating <= 2
+  UNION ALL SELECT 'backers', customer_id, * FROM reviews WHERE star_rating >= 4
+)
+SELECT measure, strftime(review_date, '%Y-%m') AS period, id,
+       sum(was)::BIGINT AS old_count, sum(now)::BIGINT AS new_count
+FROM counted WHERE id IS NOT NULL
+GROUP BY ALL HAVING sum(was) <> sum(now)"""
