@@ -3,7 +3,8 @@
 Paragraphs pass points for their length and commas to their ancestors, less
 the further up.  A container's points are discounted by the share of its text
 that stands in links.  The best container is kept with those siblings that
-score alike; menus, forms, scripts and the like are cut before scoring.
+score alike, and with the headings and texts around it in its article; menus,
+forms, scripts and the like are cut before scoring.
 """
 
 from __future__ import annotations
@@ -85,7 +86,7 @@ def _describe(name: str, attributes: str) -> tuple[bool, float]:
 def extract_text(page: str) -> str:
     """Main text of one page: blocks in page order, joined by two line breaks; may be empty."""
     root = here = Element("#root", None, False)
-    elements, blocks, owners, words = [root], [], [], []
+    elements, blocks, owners, shares, words = [root], [], [], [], []
     links, linked, position = 0, 0, 0
 
     def end_block() -> None:
@@ -98,6 +99,7 @@ def extract_text(page: str) -> str:
             share, points = min(linked, len(text)), 1 + text.count(",") + min(len(text) / 100, 3)
             blocks.append(text)
             owners.append(here)
+            shares.append(share)
             # The nearest container gets all points, the next half, then a third and so on.
             node, level = here if here.name not in ("p", "pre", "td") else here.parent or here, 1
             up = here
@@ -167,6 +169,17 @@ def extract_text(page: str) -> str:
             prose = node.chars > 80 and node.linked < 0.25 * node.chars
             if node.score() >= max(10.0, 0.2 * best.score()) or node.name == "p" and prose:
                 kept.add(id(node))
+    # The article around the best container: all of it but lists of links and other articles.
+    path, node = [], best
+    while node is not None:
+        path.append(node)
+        node = node.parent
+    ends = [k for k, node in enumerate(path) if node.name in ("article", "main")]
+    around = {id(node) for node in path[1 : ends[-1] + 1]} if ends else set()
+    for node in elements:
+        if id(node.parent) in around and id(node) not in around and node.name != "article":
+            if node.linked < 0.5 * node.chars:
+                kept.add(id(node))
     inside: dict[int, bool] = {}
 
     def within(node: Element | None) -> bool:
@@ -182,7 +195,10 @@ def extract_text(page: str) -> str:
         inside.update(dict.fromkeys(path, found))
         return found
 
-    return "\n\n".join(text for text, owner in zip(blocks, owners) if within(owner))
+    return "\n\n".join(
+        text for text, owner, share in zip(blocks, owners, shares)
+        if within(owner) or id(owner) in around and share < 0.5 * len(text)
+    )
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
