@@ -8,20 +8,23 @@ tokens is the probability with which each document of a combination is kept.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starboard.llm.tables import read_table
+from starboard.llm.tables import read_table, store
 from starboard.llm.word_hashes import word_hashes
 
 MARGINS = ("source", "lang", "topic")
 TOPICS = 8
 #: Width of a document's profile of hashed words.
 _WIDTH = 1024
-#: Documents that the topics are fitted on at most.
-TRAINING_DOCUMENTS = 2000
+#: Profiles are whole numbers up to this, so their sums don't depend on the order of rows.
+_UNIT = 4096
 #: Values of a margin with an own target; all further values share one.
 OWN_TARGETS = 1000
 REST = "(rest)"
@@ -31,37 +34,66 @@ def _profile(text: str) -> tuple[np.ndarray, int]:
     """Damped, normalised counts of a text's hashed words, and their number."""
     words = word_hashes(text)
     counts = np.log1p(np.bincount((words >> np.uint64(54)).astype(np.int64), minlength=_WIDTH))
-    return counts / max(np.linalg.norm(counts), 1e-9), len(words)
-
-
-def fit_topics(profiles: np.ndarray, topics: int = TOPICS, seed: int = 1) -> np.ndarray:
-    """Centres of ``topics`` groups of texts with similar profiles (spherical k-means)."""
-    rarity = np.log((1 + len(profiles)) / (1 + (profiles > 0).sum(axis=0)))
-    random = np.random.default_rng(seed)
-    centres = (profiles * rarity)[random.choice(len(profiles), topics, len(profiles) < topics)]
+    return np.rint(_UNIT * counts / max(np.linalg.norm(counts), 1e-9)).astype(np.int16), len(words)
+
+
+def _profiles(docs: DataFrame) -> DataFrame:
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            profiles = [_profile(text or "")[0].tobytes() for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(profiles, pa.binary())], ["profile"])
+
+    return docs.select(F.col("text").cast("string")).mapInArrow(build, "profile binary")
+
+
+def _sums(profiles: DataFrame, centres: np.ndarray | None, topics: int) -> np.ndarray:
+    """Sum of the profiles closest to each centre; without centres, the texts with each word and all texts."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((topics, _WIDTH), np.int64)
+        for batch in batches:
+            rows = np.frombuffer(b"".join(batch.column("profile").to_pylist()), np.int16).reshape(-1, _WIDTH)
+            if centres is None:
+                sums[0] += (rows > 0).sum(axis=0)
+                sums[1, 0] += len(rows)
+                continue
+            own = (rows.astype(np.float32) @ centres.T.astype(np.float32)).argmax(axis=1)
+            for k in np.unique(own):
+                sums[k] += rows[own == k].sum(axis=0, dtype=np.int64)
+        held = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(sums.ravel()[held])], ["cell", "n"])
+
+    # As many rows as there are cells, whatever the size of the corpus.
+    found = profiles.mapInArrow(add, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    sums = np.zeros(topics * _WIDTH, np.int64)
+    sums[found["cell"].to_numpy()] = found["n"].to_numpy()
+    return sums.reshape(topics, _WIDTH)
+
+
+def fit_topics(docs: DataFrame, topics: int = TOPICS) -> np.ndarray:
+    """Centres of ``topics`` groups of texts with similar profiles (spherical k-means over all texts)."""
+    profiles = store(_profiles(docs), "topic_profiles")
+    seen, size = _sums(profiles, None, 2)
+    rarity = np.log((1 + size[0]) / (1 + seen))
+    # The fit starts from different texts, however often each is repeated.
+    key = F.xxhash64("profile").alias("key")
+    keys = [row.key for row in profiles.select(key).distinct().orderBy("key").limit(topics).collect()]
+    first = profiles.where(F.xxhash64("profile").isin(keys)).groupBy(key).agg(F.first("profile").alias("profile"))
+    centres = np.zeros((topics, _WIDTH))
+    for k, row in enumerate(first.orderBy("key").collect()):
+        centres[k] = np.frombuffer(row.profile, np.int16) * rarity
     for _ in range(20):
-        own = (profiles @ centres.T).argmax(axis=1)
-        sums = np.array([(profiles[own == k] * rarity).sum(axis=0) for k in range(topics)])
+        sums = _sums(profiles, centres, topics) * rarity
         sizes = np.linalg.norm(sums, axis=1, keepdims=True)
-        centres = np.where(sizes > 0, sums / np.maximum(sizes, 1e-9), centres)
+        before, centres = centres, np.where(sizes > 0, sums / np.maximum(sizes, 1e-9), centres)
+        if np.array_equal(before, centres):
+            break
     return centres
 
 
-def with_topic(docs: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """``docs`` with ``topic`` and ``tokens``, the number of words of the whole text.
-
-    The topics are fitted on at most ``max_documents`` documents in the order of
-    a hash of their ids; every document gets one.
-    """
-    ids = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(max_documents)
-
-    @F.pandas_udf("binary")
-    def profile(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: _profile(text or "")[0].astype(np.float32).tobytes())
-
-    sample = docs.join(F.broadcast(ids), "doc_id", "left_semi").select("doc_id", profile("text").alias("profile"))
-    profiles = [np.frombuffer(row.profile, np.float32) for row in sample.orderBy("doc_id").collect()]
-    centres = fit_topics(np.array(profiles or [np.zeros(_WIDTH)], float))
+def with_topic(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``topic`` and ``tokens``, the number of words of the whole text."""
+    centres = fit_topics(docs)
 
     @F.pandas_udf("topic string, tokens long")
     def describe(texts: pd.Series) -> pd.DataFrame:
