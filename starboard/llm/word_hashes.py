@@ -40,6 +40,22 @@ def word_hashes(text: str) -> np.ndarray:
     return mix((sums[ends - 1] - sums[starts - 1]) * inverses[starts])
 
 
+def stem_hashes(text: str, lengths: tuple[int, ...]) -> np.ndarray:
+    """A hash for each run of letters, in lower case, cut to each of ``lengths`` bytes.
+
+    Only letters count: digits, blanks, signs and symbols end a run.  A shorter run
+    stays whole, and equal beginnings have equal hashes whatever follows them.
+    """
+    data = np.frombuffer(f" {text.lower()} ".encode("utf-8", "replace"), np.uint8)
+    letter = ((data >= ord("a")) & (data <= ord("z"))) | (data >= 128)
+    borders = np.flatnonzero(letter[1:] != letter[:-1]) + 1
+    starts, ends = borders[::2], borders[1::2]
+    powers, inverses = _up_to(len(data))
+    sums = np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers)
+    cuts = [np.minimum(starts + length, ends) for length in lengths]
+    return np.concatenate([mix((sums[cut - 1] - sums[starts - 1]) * inverses[starts]) for cut in cuts])
+
+
 def shingle_hashes(text: str, words: int = 5) -> np.ndarray:
     """A hash for each sequence of ``words`` words; a shorter text is one sequence."""
     hashes = word_hashes(text)
