@@ -22,14 +22,16 @@ from pyspark.sql import functions as F
 from starboard.llm.tables import store
 
 #: Anchors and candidates that are scored together.
-ANCHORS, CANDIDATES = 1024, 4096
+ANCHORS, CANDIDATES = 512, 8192
 #: Whole numbers up to two to this power are exact in a double, whose products are the fastest.
 _DOUBLE_BITS = 53
-_LEAST = np.iinfo(np.int64).min
+#: Stands for no score; below every real one.
+_NONE = np.iinfo(np.int64).min
+_FOUND = ("anchor_id", "positive_id", "positive_score", "negative_id", "negative_score")
 
 
 def packed_scores(anchors: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """Inner products of all rows of two whole-number matrices, saturated to 64 bits."""
+    """Inner products of all rows of two whole-number matrices, cut to 63 bits and a sign."""
     shift = int(max(abs(anchors).max(initial=0), abs(candidates).max(initial=0)))
     n, dims = candidates.shape
     bits = max(1, (dims * (2 * shift) ** 2).bit_length())
@@ -48,20 +50,23 @@ def packed_scores(anchors: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     of_anchors, of_candidates = positive.sum(axis=1), shifted[:n].sum(axis=1)
     if kind is object:
         exact = found - shift * of_anchors[:, None] - shift * of_candidates + dims * shift**2
-        return np.clip(exact, _LEAST, np.iinfo(np.int64).max).astype(np.int64)
+        return np.clip(exact, _NONE + 1, np.iinfo(np.int64).max).astype(np.int64)
     of_both = shift * (of_anchors[:, None] + of_candidates).astype(np.int64)
     return found - of_both + dims * shift**2
 
 
 def best_allowed(scores: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Places of the ``k`` highest allowed scores of each row; ties go to the first columns."""
-    masked = np.where(allowed, scores, _LEAST)
-    if masked.shape[1] <= k:
-        return np.nonzero(allowed)
-    last = np.partition(masked, -k, axis=1)[:, -k, None]
-    above, level = masked > last, (masked == last) & allowed
-    room = k - above.sum(axis=1, keepdims=True)
-    return np.nonzero((above & allowed) | (level & (level.cumsum(axis=1) <= room)))
+    left = np.where(allowed, scores, _NONE)
+    rows, places = np.arange(len(left)), []
+    for _ in range(min(k, left.shape[1])):
+        # Of equal scores argmax takes the first.
+        column = left.argmax(axis=1)
+        found = left[rows, column] > _NONE
+        places.append((rows[found], column[found]))
+        left[rows, column] = _NONE
+    found = np.hstack(places) if places else np.empty((2, 0), np.int64)
+    return found[0], found[1]
 
 
 def _blocks(rows: DataFrame, size: int, width: int) -> DataFrame:
@@ -76,7 +81,7 @@ def _blocks(rows: DataFrame, size: int, width: int) -> DataFrame:
                 terms = np.zeros((len(part), width), np.int64)
                 for row, values in zip(terms, part.terms):
                     row[: len(values)] = values
-                held = {c: terms if c == "terms" else part[c].to_numpy(np.int64) for c in columns}
+                held = {c: terms if c == "terms" else np.array(part[c].tolist(), np.int64) for c in columns}
                 yield pd.DataFrame({c: [values.tobytes()] for c, values in held.items()})
 
     return rows.mapInPandas(pack, ", ".join(f"{c} binary" for c in columns))
@@ -150,28 +155,36 @@ def mine_hard_negatives(
         return pd.DataFrame({"vec_id": asked["vec_id"][a], "other": offered["vec_id"][c], "score": scores[a, c]})
 
     def between(asked: dict, offered: dict, scores: np.ndarray) -> pd.DataFrame:
-        unlike = asked["label"][:, None] != offered["label"]
-        least = -(-least_percent * asked["score"] // 100)[:, None]
-        most = (most_percent * asked["score"] // 100)[:, None]
-        a, c = best_allowed(scores, unlike & (scores >= least) & (scores <= most), negatives)
-        return pd.DataFrame({
-            "anchor_id": asked["vec_id"][a], "positive_id": asked["positive"][a], "positive_score": asked["score"][a],
-            "negative_id": offered["vec_id"][c], "negative_score": scores[a, c],
-        })
+        scores = np.where(asked["label"][:, None] != offered["label"], scores, _NONE)
+        found = []
+        for place in range(positives):
+            other, score = (asked[c].reshape(-1, positives)[:, place] for c in ("others", "scores"))
+            least, most = -(-least_percent * score // 100), most_percent * score // 100
+            a, c = best_allowed(scores, (scores <= most[:, None]), negatives)
+            a, c = (x[scores[a, c] >= least[a]] for x in (a, c))
+            found.append((asked["vec_id"][a], other[a], score[a], offered["vec_id"][c], scores[a, c]))
+        return pd.DataFrame(dict(zip(_FOUND, np.hstack(found))))
 
     best = Window.partitionBy("vec_id").orderBy(F.desc("score"), "other")
     pairs = (
         _search(_blocks(anchors.repartition(n_blocks), ANCHORS, width), shards,
                 "vec_id long, other long, score long", close)
         .withColumn("place", F.row_number().over(best)).where(F.col("place") <= positives)
-        .select("vec_id", F.col("other").alias("positive"), "score")
+        .groupBy("vec_id").agg(F.collect_list(F.struct("score", "other")).alias("found"))
+    )
+    # Lists of equal length; no negative fits a positive with a score below zero.
+    none = F.struct(F.lit(-1).cast("long").alias("score"), F.lit(0).cast("long").alias("other"))
+    found = F.concat("found", F.array_repeat(none, F.lit(positives) - F.size("found")))
+    asked = store(
+        anchors.join(pairs, "vec_id").withColumn("found", found)
+        .select("vec_id", "label", "terms", F.col("found.score").alias("scores"), F.col("found.other").alias("others")),
+        "anchor_positives",
     )
-    asked = store(anchors.join(pairs, "vec_id"), "anchor_pairs")
     hardest = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("negative_score"), "negative_id")
     return (
         _search(
-            _blocks(asked.repartition(positives * n_blocks), ANCHORS, width), shards,
-            "anchor_id long, positive_id long, positive_score long, negative_id long, negative_score long", between,
+            _blocks(asked.repartition(n_blocks), ANCHORS, width), shards,
+            ", ".join(f"{c} long" for c in _FOUND), between,
         )
         .withColumn("rank", F.row_number().over(hardest)).where(F.col("rank") <= negatives)
         .select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")

@@ -43,5 +43,5 @@ def test_packed_products_are_exact_at_every_size():
     draw = np.random.default_rng(2)
     for largest in (0, 1, 200, 10**6, 2**30, 2**40):
         a, b = (draw.integers(-largest, largest + 1, (n, 9)) for n in (4, 23))
-        want = [[max(-(2**63), min(2**63 - 1, sum(int(x) * int(y) for x, y in zip(p, q)))) for q in b] for p in a]
+        want = [[max(1 - 2**63, min(2**63 - 1, sum(int(x) * int(y) for x, y in zip(p, q)))) for q in b] for p in a]
         assert hard_negatives.packed_scores(a, b).tolist() == want
