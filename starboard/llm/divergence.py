@@ -12,19 +12,16 @@ ever stored or shuffled.  All arithmetic is in whole numbers.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starboard.llm.tables import read_table, store
 
-#: Probabilities are whole multiples of one in so many.
-UNIT = 1_000_000_000
 #: Postings (a term in a group) that one task accumulates at a time, about.
 BLOCK_POSTINGS = 500_000
 
@@ -32,50 +29,80 @@ BLOCK_POSTINGS = 500_000
 _TERM_BYTES = bytes(
     byte + 32 if 65 <= byte <= 90 else byte if 97 <= byte <= 122 or byte >= 128 else 32 for byte in range(256)
 )
+_COUNTS = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()), ("n", pa.int64()), ("docs", pa.int64())])
 
 
-def terms_of(text: bytes) -> list[bytes]:
-    """Runs of ASCII letters and non-ASCII characters in UTF-8 text; only A to Z are lower-cased."""
-    return text.translate(_TERM_BYTES).split()
+def split_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """All terms of non-null texts: the text of each, its place among the distinct terms, and these.
+
+    A term is a run of ASCII letters and non-ASCII characters; only A to Z are lower-cased.
+    """
+    _, offsets, data = texts.buffers()
+    translated = pa.py_buffer(data.to_pybytes().translate(_TERM_BYTES) if data else b"")
+    words = pc.ascii_split_whitespace(
+        pa.Array.from_buffers(texts.type, len(texts), [None, offsets, translated], offset=texts.offset)
+    )
+    owner, held = pc.list_parent_indices(words), pc.list_flatten(words).dictionary_encode()
+    code, distinct = held.indices.to_numpy(), held.dictionary
+    # Blanks at the ends of a text leave empty words.
+    real = code != distinct.index("").as_py()
+    return owner.to_numpy()[real].astype(np.int64), code[real].astype(np.int64), distinct
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences and documents of each term by group; an empty term stands for the group itself."""
     for batch in batches:
-        times, holders = defaultdict(Counter), defaultdict(Counter)
-        for lang, source, text in zip(*(batch.column(k).to_pylist() for k in range(3))):
-            terms = terms_of(text)
-            times[lang, source].update(terms)
-            holders[lang, source].update({b"", *terms})
-        for (lang, source), held in holders.items():
-            counted = times[lang, source]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([lang] * len(held), pa.binary()), pa.array([source] * len(held), pa.binary()),
-                    pa.array(list(held), pa.binary()), pa.array([counted[t] for t in held], pa.int64()),
-                    pa.array(list(held.values()), pa.int64()),
-                ],
-                ["lang", "source", "term", "n", "docs"],
-            )
-
-
-def term_counts(docs: DataFrame) -> DataFrame:
-    """``lang``, ``source``, ``term``, ``n`` (occurrences) and ``docs`` over all documents.
-
-    Null values count as empty.  Every group has a row with an empty term.
+        if not batch.num_rows:
+            continue
+        lang, source = (batch.column(c).dictionary_encode() for c in ("lang", "source"))
+        group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
+        owner, code, distinct = split_terms(batch.column("text"))
+        size = max(len(distinct), 1)
+        cells, n = np.unique(group[owner] * size + code, return_counts=True)
+        in_texts = np.unique(owner * size + code)
+        _, docs = np.unique(group[in_texts // size] * size + in_texts % size, return_counts=True)
+        groups = np.unique(group)
+        where = np.concatenate([cells // size, groups])
+        terms = pa.concat_arrays([distinct.take(pa.array(cells % size)), pa.array([""] * len(groups), distinct.type)])
+        yield pa.RecordBatch.from_arrays(
+            [
+                lang.dictionary.take(pa.array(where // len(source.dictionary))),
+                source.dictionary.take(pa.array(where % len(source.dictionary))), terms,
+                *(pa.array(np.concatenate([counts, 0 * groups])) for counts in (n, docs)),
+            ],
+            schema=_COUNTS,
+        )
+
+
+def term_index(docs: DataFrame, min_documents: int) -> DataFrame:
+    """The terms that a language keeps, each with the sources that hold it.
+
+    Returns ``lang``, ``term``, ``docs``, and the lists ``sources`` and ``counts``.  The
+    empty term lists all sources of a language.
     """
-    read = [F.coalesce(F.col(c).cast("string"), F.lit("")).cast("binary").alias(c) for c in ("lang", "source", "text")]
+    read = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")]
     return (
-        docs.select(*read).mapInArrow(_count_terms, "lang binary, source binary, term binary, n long, docs long")
-        .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-        .select(*(F.col(c).cast("string").alias(c) for c in ("lang", "source", "term")), "n", "docs")
+        docs.select(*read).mapInArrow(_count_terms, "lang string, source string, term string, n long, docs long")
+        # Tasks have added up their own counts.  Dealt out by term, both sums below need no further shuffle.
+        .repartition("lang", "term")
+        .groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+        .groupBy("lang", "term")
+        .agg(F.sum("docs").alias("docs"), F.collect_list("source").alias("sources"), F.collect_list("n").alias("counts"))
+        .where((F.col("docs") >= min_documents) | (F.col("term") == ""))
     )
 
 
-def _probability(n: Column, total: Column, terms: Column) -> Column:
-    """Smoothed share of a term with ``n`` of ``total`` occurrences among ``terms`` terms, in ``UNIT``."""
-    wide = (n + 2).cast("decimal(27,0)") * F.lit(UNIT).cast("decimal(10,0)")
-    return F.call_function("div", wide, (total + 2 * terms).cast("decimal(20,0)")) + 1
+def smoothed(n: np.ndarray, total: np.ndarray, terms: int) -> np.ndarray:
+    """One plus the billionth parts that ``n + 2`` is of ``total + 2 * terms``, rounded down.
+
+    The division goes on three digits at a time, so it is exact for counts up to 10^15.
+    """
+    whole = np.maximum(total + 2 * terms, 1)
+    parts, rest = np.divmod(n + 2, whole)
+    for _ in range(3):
+        more, rest = np.divmod(rest * 1000, whole)
+        parts = parts * 1000 + more
+    return parts + 1
 
 
 def divergence(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -87,16 +114,13 @@ def accumulate(owner: np.ndarray, term: np.ndarray, p: np.ndarray, base: np.ndar
     """For each group, its divergence from every group over the terms of one block.
 
     Args:
-        owner, term, p: the postings: group, term and probability; both numbered from 0.
+        owner, term, p: the postings in the order of terms: group, term and
+            probability; groups and terms are numbered from 0.
         base: each group's probability of terms that it doesn't hold.
     """
-    peers = len(base)
-    n_terms = term.max(initial=-1) + 1
+    peers, n_terms = len(base), int(term.max(initial=-1)) + 1
     held = np.bincount(owner, minlength=peers)
-    # The term-major index: who holds a term, and with what probability.
-    by_term = np.argsort(term, kind="stable")
-    holder, holder_p = owner[by_term], p[by_term]
-    starts = np.searchsorted(term[by_term], np.arange(n_terms + 1))
+    starts = np.searchsorted(term, np.arange(n_terms + 1))
     by_owner = np.argsort(owner, kind="stable")
     rows = np.searchsorted(owner[by_owner], np.arange(peers + 1))
     # Terms of a group with equal probabilities are taken together against a baseline.
@@ -114,21 +138,22 @@ def accumulate(owner: np.ndarray, term: np.ndarray, p: np.ndarray, base: np.ndar
         sizes = starts[term[own] + 1] - starts[term[own]]
         # Positions in the index of all holders of the group's terms.
         at = np.repeat(starts[term[own]] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        peer, q, mine = holder[at], holder_p[at], np.repeat(p[own], sizes)
+        peer, q, mine = owner[at], p[at], np.repeat(p[own], sizes)
         both = divergence(mine, q) - divergence(mine, base[peer]) - divergence(base[group], q) + between[peer]
         np.add.at(row, peer, both)
         yield row
 
 
-def _accumulate_block(key: tuple, postings: pd.DataFrame, groups: pd.DataFrame) -> pd.DataFrame:
-    groups = groups.sort_values("source", ignore_index=True)
-    number = pd.Series(groups.index, index=groups.source)
-    rows = accumulate(
-        number.reindex(postings.source).to_numpy(np.int64), pd.factorize(postings.term)[0].astype(np.int64),
-        postings.p.to_numpy(np.int64), groups.base.to_numpy(np.int64),
-    )
-    return pd.DataFrame({"lang": key[0], "source": groups.source, "item": [groups.source.to_numpy()] * len(groups),
-                         "value": list(rows)})
+def typical_terms(
+    owner: np.ndarray, term: np.ndarray, p: np.ndarray, q: np.ndarray, top: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``top`` postings of each group that lift a term most above its probability ``q`` overall."""
+    value = divergence(p, q)
+    order = np.lexsort((term, -value, owner))
+    order = order[p[order] > q[order]]
+    first = np.searchsorted(owner[order], owner[order])
+    best = order[np.arange(len(order)) - first < top]
+    return best, value[best]
 
 
 def audit_divergence(docs: DataFrame, min_documents: int = 10, top_terms: int = 10) -> DataFrame:
@@ -148,51 +173,66 @@ def audit_divergence(docs: DataFrame, min_documents: int = 10, top_terms: int =
         no rows in part ``term``; a source alone in its language has none in ``pair``.
         Empty input: no rows.
     """
-    counts = store(term_counts(docs), "term_counts")
-    kept = (
-        counts.where("term != ''").groupBy("lang", "term")
-        .agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"))
-        .where(F.col("docs") >= min_documents).drop("docs")
+    index = store(term_index(docs, min_documents), "term_index")
+    kept = index.where("term != ''")
+    postings = kept.select("lang", F.explode(F.arrays_zip("sources", "counts")).alias("held"))
+    totals = postings.groupBy("lang", F.col("held.sources").alias("source")).agg(F.sum("held.counts").alias("total"))
+    # Totals of the whole language stand beside those of its sources, under a null source.
+    sizes = kept.groupBy("lang").agg(
+        F.count("*").alias("terms"), F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda s, n: s + n)).alias("total"),
+        F.sum(F.size("sources")).alias("postings"),
     )
-    postings = store(counts.drop("docs").join(kept, ["lang", "term"]), "term_postings")
-    langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
-    totals = postings.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = store(
-        counts.where("term = ''").select("lang", "source")
-        .join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
-        .fillna(0, ["total", "terms", "lang_total"])
-        # Without terms there is nothing to sum, whatever the baseline.
-        .withColumn("base", _probability(F.lit(0), F.col("total"), F.greatest("terms", F.lit(1)))),
+        index.where("term = ''").select("lang", F.explode("sources").alias("source"))
+        .join(totals, ["lang", "source"], "left").join(sizes.select("lang", "terms"), "lang", "left")
+        .unionByName(sizes.select("lang", F.lit(None).cast("string").alias("source"), "total", "terms"))
+        .fillna(0, ["total", "terms"]),
         "term_groups",
     )
-    placed = postings.join(groups, ["lang", "source"]).withColumn(
-        "p", _probability(F.col("n"), F.col("total"), F.col("terms"))
-    )
-
-    blocks = 1 + postings.count() // BLOCK_POSTINGS
-    block = F.pmod(F.xxhash64("term"), F.lit(blocks)).alias("block")
-    everywhere = groups.select("lang", "source", "base", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    sums = (
-        placed.select("lang", "source", "term", "p", block).groupBy("lang", "block")
-        .cogroup(everywhere.groupBy("lang", "block"))
-        .applyInPandas(_accumulate_block, "lang string, source string, item array<string>, value array<long>")
-    )
-    pairs = (
-        sums.select("lang", "source", F.explode(F.arrays_zip("item", "value")).alias("cell"))
-        .groupBy("lang", "source", F.col("cell.item").alias("item")).agg(F.sum("cell.value").alias("value"))
-        .where(F.col("item") != F.col("source")).withColumn("part", F.lit("pair"))
-    )
-    q = _probability(F.col("lang_n"), F.col("lang_total"), F.col("terms"))
-    terms = (
-        placed.withColumn("q", q).where("n > 0 and p > q")
-        .select("lang", "source", F.col("term").alias("item"), F.expr("(p - q) * (p - q) div (p + q)").alias("value"),
-                F.lit("term").alias("part"))
+    n_blocks = 1 + (sizes.agg(F.sum("postings")).first()[0] or 0) // BLOCK_POSTINGS
+    blocks = F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))
+    block = F.pmod(F.xxhash64("term"), F.lit(n_blocks).cast("long")).alias("block")
+
+    def audit(terms: pa.Table, groups: pa.Table) -> pa.Table:
+        terms, groups = terms.sort_by("term").combine_chunks(), groups.sort_by("source").combine_chunks()
+        whole = pc.is_null(groups["source"])
+        own = groups.filter(pc.invert(whole))
+        sources, total = own["source"].combine_chunks(), own["total"].to_numpy()
+        n_terms = int(own["terms"][0].as_py())
+        lists, counts = (terms[c].combine_chunks() if terms.num_rows else pa.array([], pa.list_(kind))
+                         for c, kind in (("sources", pa.string()), ("counts", pa.int64())))
+        term = pc.list_parent_indices(lists).to_numpy().astype(np.int64)
+        owner = pc.index_in(lists.flatten(), sources).to_numpy(zero_copy_only=False).astype(np.int64)
+        n = counts.flatten().to_numpy()
+        p = smoothed(n, total[owner], n_terms)
+        rows = list(accumulate(owner, term, p, smoothed(0 * total, total, n_terms)))
+        lang_total = groups.filter(whole)["total"].to_numpy().sum()
+        overall = smoothed(np.bincount(term, n, terms.num_rows).astype(np.int64), lang_total, n_terms)
+        best, value = typical_terms(owner, term, p, overall[term], top_terms)
+        peers = len(sources)
+        everyone = np.arange(peers)
+        return pa.table({
+            "lang": pa.array([groups["lang"][0].as_py()] * (peers**2 + len(best)), pa.string()),
+            "source": sources.take(pa.array(np.concatenate([np.repeat(everyone, peers), owner[best]]))),
+            "part": pa.array(["pair"] * peers**2 + ["term"] * len(best)),
+            "item": pa.concat_arrays([
+                sources.take(pa.array(np.tile(everyone, peers))),
+                terms["term"].combine_chunks().take(pa.array(term[best])) if len(best) else pa.array([], pa.string()),
+            ]),
+            "value": np.concatenate([*rows, value]),
+        })
+
+    found = (
+        kept.select("lang", block, "term", "sources", "counts").groupBy("lang", "block")
+        .cogroup(groups.select("*", F.explode(blocks).alias("block")).groupBy("lang", "block"))
+        .applyInArrow(audit, "lang string, source string, part string, item string, value long")
+        .where("part = 'term' or source != item")
+        .groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
     )
-    order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    rank = F.row_number().over(order)
+    order = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
     return (
-        pairs.withColumn("rank", rank)
-        .unionByName(terms.withColumn("rank", rank).where(F.col("rank") <= top_terms))
+        found.withColumn("rank", F.row_number().over(order))
+        .where((F.col("part") == "pair") | (F.col("rank") <= top_terms))
         .select("lang", "source", "part", "item", "value", "rank")
     )
 

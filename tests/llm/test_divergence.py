@@ -63,15 +63,15 @@ def test_report_equals_all_pairs_over_all_terms(spark, monkeypatch):
     assert divergence.audit_divergence(docs.limit(0)).count() == 0
 
 
-def test_large_counts_stay_exact(spark):
-    counts = spark.createDataFrame([(10**12 + 7, 3 * 10**12 + 11, 10**9)], "n long, total long, terms long")
-    row = counts.select(divergence._probability(counts.n, counts.total, counts.terms).alias("p")).first()
-    assert row.p == 1 + 10**9 * (10**12 + 9) // (3 * 10**12 + 11 + 2 * 10**9)
+def test_large_counts_stay_exact():
+    n, total, terms = 10**12 + 7, 3 * 10**14 + 11, 10**9
+    got = divergence.smoothed(np.array([n, total]), np.array([total, total]), terms)
+    assert got.tolist() == [1 + 10**9 * (k + 2) // (total + 2 * terms) for k in (n, total)]
 
 
 def test_one_block_needs_no_pairs_of_postings():
-    owner, term = np.array([0, 0, 1, 2]), np.array([0, 1, 0, 1])
-    p, base = np.array([500, 300, 400, 200]), np.array([10, 20, 30, 40])
+    owner, term = np.array([0, 1, 0, 2]), np.array([0, 0, 1, 1])
+    p, base = np.array([500, 400, 300, 200]), np.array([10, 20, 30, 40])
     full = np.array([[500, 300], [400, 20], [30, 200], [40, 40]])
     want = [[sum(divergence.divergence(full[g], full[h])) for h in range(4)] for g in range(4)]
     assert np.array_equal(list(divergence.accumulate(owner, term, p, base)), want)
