@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starboard.llm.tables import read_table, store
+from starboard.llm.tables import WorkingTables, read_table, store
 from starboard.llm.word_hashes import word_hashes
 
 MARGINS = ("source", "lang", "topic")
@@ -25,9 +25,6 @@ TOPICS = 8
 _WIDTH = 1024
 #: Profiles are whole numbers up to this, so their sums don't depend on the order of rows.
 _UNIT = 4096
-#: Values of a margin with an own target; all further values share one.
-OWN_TARGETS = 1000
-REST = "(rest)"
 
 
 def _profile(text: str) -> tuple[np.ndarray, int]:
@@ -70,8 +67,11 @@ def _sums(profiles: DataFrame, centres: np.ndarray | None, topics: int) -> np.nd
     return sums.reshape(topics, _WIDTH)
 
 
-def fit_topics(docs: DataFrame, topics: int = TOPICS) -> np.ndarray:
-    """Centres of ``topics`` groups of texts with similar profiles (spherical k-means over all texts)."""
+def fit_topics(docs: DataFrame, topics: int = TOPICS, tolerance: float = 0.01) -> np.ndarray:
+    """Centres of ``topics`` groups of texts with similar profiles (spherical k-means over all texts).
+
+    Ends when no centre, a vector of length one, moves by more than ``tolerance``.
+    """
     profiles = store(_profiles(docs), "topic_profiles")
     seen, size = _sums(profiles, None, 2)
     rarity = np.log((1 + size[0]) / (1 + seen))
@@ -82,17 +82,17 @@ def fit_topics(docs: DataFrame, topics: int = TOPICS) -> np.ndarray:
     centres = np.zeros((topics, _WIDTH))
     for k, row in enumerate(first.orderBy("key").collect()):
         centres[k] = np.frombuffer(row.profile, np.int16) * rarity
-    for _ in range(20):
+    moved = np.inf
+    while moved > tolerance:
         sums = _sums(profiles, centres, topics) * rarity
         sizes = np.linalg.norm(sums, axis=1, keepdims=True)
         before, centres = centres, np.where(sizes > 0, sums / np.maximum(sizes, 1e-9), centres)
-        if np.array_equal(before, centres):
-            break
+        moved = np.linalg.norm(before - centres, axis=1).max()
     return centres
 
 
 def with_topic(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``topic`` and ``tokens``, the number of words of the whole text."""
+    """``docs`` with ``_topic`` and ``_tokens``, the number of words of the whole text."""
     centres = fit_topics(docs)
 
     @F.pandas_udf("topic string, tokens long")
@@ -105,49 +105,67 @@ def with_topic(docs: DataFrame) -> DataFrame:
         return pd.DataFrame({"topic": topics, "tokens": tokens})
 
     return docs.withColumn("_about", describe("text")).select(
-        *docs.columns, F.col("_about.topic").alias("topic"), F.col("_about.tokens").alias("tokens")
+        *docs.columns, F.col("_about.topic").alias("_topic"), F.col("_about.tokens").alias("_tokens")
     )
 
 
+def tempered(cells: DataFrame, powers: dict[str, float]) -> dict[str, DataFrame]:
+    """Targets that raise each margin's tokens to a power: below 1 lifts the small values."""
+    return {
+        margin: cells.groupBy(margin).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("share"))
+        for margin, power in powers.items()
+    }
+
+
 def rake(
-    counts: pd.DataFrame, targets: dict[str, pd.Series], keep: float = 0.0, tolerance: float = 1e-7
-) -> np.ndarray:
-    """Scale ``counts.tokens`` until its shares by each margin match ``targets``.
-
-    With ``keep``, no combination gets more than all its tokens when that share of
-    the corpus is kept.  Targets of values without tokens are spread over the
-    others.  Where no scaling meets all targets at once, it ends as soon as the
-    shares stand still.
+    cells: DataFrame, targets: dict[str, DataFrame], tables: WorkingTables,
+    keep: float = 0.0, tolerance: float = 1e-4,
+) -> DataFrame:
+    """Scale the tokens of all cells until their shares by each margin match the targets.
+
+    Args:
+        cells: a column for each margin, and ``tokens``.
+        targets: for each margin its values and their ``share``, in any unit.  What
+            values without tokens would get is spread over the others; values
+            without a target get nothing.
+        tables: where the cells are stored between rounds.
+        keep: if given, no cell gets more than all its tokens when this share of the
+            corpus is kept.  Where no scaling meets all targets, it ends when the
+            shares stand still.
+        tolerance: share of all tokens that may still move in the last round.
+
+    Returns:
+        ``cells`` with ``before`` and ``fitted``, both as shares of all tokens.
     """
-    fitted = counts.tokens.to_numpy(float) / max(counts.tokens.sum(), 1)
-    most = fitted / keep if keep else np.inf
-    codes = {margin: pd.factorize(counts[margin]) for margin in targets}
+    total = cells.agg(F.sum("tokens")).first()[0] or 1
+    cells = cells.withColumn("before", F.col("tokens") / total).withColumn("fitted", F.col("before"))
     wanted = {}
     for margin, shares in targets.items():
-        share = shares.reindex(codes[margin][1]).fillna(0).to_numpy(float)
-        wanted[margin] = share / max(share.sum(), 1e-300)
-    moved = np.inf
+        held = cells.where("tokens > 0").select(margin).distinct().join(shares, margin)
+        whole = held.agg(F.sum("share")).first()[0] or 1
+        wanted[margin] = tables.store(held.withColumn("share", F.col("share") / whole), f"targets_{margin}")
+    moved, step = np.inf, 0
     while moved > tolerance:
-        before = fitted
-        for margin, (code, _) in codes.items():
-            now = np.bincount(code, fitted, len(wanted[margin]))
-            fitted = fitted * np.divide(wanted[margin], now, out=np.zeros(len(now)), where=now > 0)[code]
-        fitted = np.minimum(fitted, most)
-        moved = abs(fitted - before).sum()
-    return fitted
-
-
-def tempered(counts: pd.DataFrame, powers: dict[str, float]) -> dict[str, pd.Series]:
-    """Targets that raise each margin's shares of tokens to a power: below 1 lifts the small ones."""
-    return {
-        margin: (shares := counts.groupby(margin).tokens.sum() ** power) / max(shares.sum(), 1e-300)
-        for margin, power in powers.items()
-    }
+        cells = cells.withColumn("last", F.col("fitted"))
+        for margin, shares in wanted.items():
+            factor = (
+                cells.groupBy(margin).agg(F.sum("fitted").alias("now")).where("now > 0").join(shares, margin)
+                .select(margin, (F.col("share") / F.col("now")).alias("factor"))
+            )
+            cells = cells.join(factor, margin, "left").withColumn(
+                "fitted", F.col("fitted") * F.coalesce("factor", F.lit(0.0))
+            ).drop("factor")
+        if keep:
+            cells = cells.withColumn("fitted", F.least("fitted", F.col("before") / keep))
+        cells = tables.store(cells, f"cells_{step}")
+        moved = cells.agg(F.sum(F.abs(F.col("fitted") - F.col("last")))).first()[0] or 0
+        cells, step = cells.drop("last"), step + 1
+    return cells
 
 
 def mix_documents(
     docs: DataFrame,
-    targets: dict[str, pd.Series] | None = None,
+    targets: dict[str, DataFrame] | None = None,
     powers: dict[str, float] | None = None,
     keep: float = 0.5,
     seed: int = 11,
@@ -156,51 +174,33 @@ def mix_documents(
 
     Args:
         docs: ``doc_id``, ``text``, ``source``, ``lang`` and any others; a null
-            source or language is a value of its own, texts may be null or empty.
-        targets: share of tokens for each value of ``source``, ``lang``, ``topic``.
+            source or language counts as empty, texts may be null or empty.
+        targets: for ``source``, ``lang`` and ``topic`` each value's share of tokens
+            (columns named as the margin, and ``share``).  Every value has its own.
         powers: without ``targets``, shares follow from the corpus, see ``tempered``.
         keep: share of all tokens to keep; small combinations are kept whole.
         seed: a document is drawn by a hash of this and its id, so repeated rows
             stay or go together and a rerun gives the same sample.
 
     Returns:
-        The kept rows with ``topic``, ``tokens`` and ``keep_probability``.
+        The kept rows with ``topic``, ``tokens`` and ``keep_probability``; columns of
+        these names that ``docs`` has itself stay instead.
     """
-    about = with_topic(docs)
-    # Sources may be many: beyond the largest ones they share a target.
-    tokens = F.sum("tokens").alias("n")
-    large = [
-        row.source for row in about.groupBy(F.coalesce("source", F.lit("")).alias("source"))
-        .agg(tokens).orderBy(F.desc("n"), "source").limit(OWN_TARGETS).collect()
-    ]
-    own = docs.sparkSession.createDataFrame([(s, s) for s in large], "_source string, _target string")
-    placed = about.withColumn("_source", F.coalesce("source", F.lit(""))).join(
-        F.broadcast(own), "_source", "left"
-    )
-    cell = {
-        "source": F.coalesce("_target", F.lit(REST)), "lang": F.coalesce("lang", F.lit("")),
-        "topic": F.col("topic"),
-    }
-    counts = placed.groupBy(*(column.alias(name) for name, column in cell.items())).agg(
-        F.sum("tokens").alias("tokens")
-    ).toPandas()
+    tables = WorkingTables(docs.sparkSession, "mixing")
+    placed = with_topic(docs).withColumns({f"_{c}": F.coalesce(c, F.lit("")) for c in ("source", "lang")})
+    counts = placed.groupBy(*(F.col(f"_{margin}").alias(margin) for margin in MARGINS))
+    cells = tables.store(counts.agg(F.sum("_tokens").alias("tokens")), "counts")
     powers = powers or {"source": 0.7, "lang": 0.8, "topic": 0.8}
-    fitted = rake(counts, targets or tempered(counts, powers), keep)
-    have = counts.tokens.to_numpy(float) / max(counts.tokens.sum(), 1)
+    fitted = rake(cells, targets or tempered(cells, powers), tables, keep)
     # Documents without a word weigh nothing; they are kept like the average one.
-    counts["keep_probability"] = np.divide(
-        keep * fitted, have, out=np.full(len(have), keep), where=have > 0
-    )
-    rates = docs.sparkSession.createDataFrame(
-        list(counts.drop(columns="tokens").itertuples(index=False, name=None)),
-        "_s string, _l string, _t string, keep_probability double",
-    )
-    here = (cell["source"] == F.col("_s")) & (cell["lang"] == F.col("_l")) & (F.col("topic") == F.col("_t"))
+    rate = F.when(F.col("before") > 0, keep * F.col("fitted") / F.col("before")).otherwise(keep)
+    rates = fitted.select(*(F.col(margin).alias(f"_{margin}") for margin in MARGINS), rate.alias("_rate"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
+    own = {"topic": "_topic", "tokens": "_tokens", "keep_probability": "_rate"}
     return (
-        placed.join(F.broadcast(rates), here)
-        .where(draw < F.col("keep_probability"))
-        .select(*docs.columns, "topic", "tokens", "keep_probability")
+        placed.join(rates, [f"_{margin}" for margin in MARGINS])
+        .where(draw < F.col("_rate"))
+        .select(*docs.columns, *(F.col(c).alias(name) for name, c in own.items() if name not in docs.columns))
     )
 
 
