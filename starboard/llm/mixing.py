@@ -67,7 +67,7 @@ def _sums(profiles: DataFrame, centres: np.ndarray | None, topics: int) -> np.nd
     return sums.reshape(topics, _WIDTH)
 
 
-def fit_topics(docs: DataFrame, topics: int = TOPICS, tolerance: float = 0.01) -> np.ndarray:
+def fit_topics(docs: DataFrame, topics: int = TOPICS, tolerance: float = 0.05) -> np.ndarray:
     """Centres of ``topics`` groups of texts with similar profiles (spherical k-means over all texts).
 
     Ends when no centre, a vector of length one, moves by more than ``tolerance``.
@@ -119,7 +119,7 @@ def tempered(cells: DataFrame, powers: dict[str, float]) -> dict[str, DataFrame]
 
 def rake(
     cells: DataFrame, targets: dict[str, DataFrame], tables: WorkingTables,
-    keep: float = 0.0, tolerance: float = 1e-4,
+    keep: float = 0.0, tolerance: float = 1e-3,
 ) -> DataFrame:
     """Scale the tokens of all cells until their shares by each margin match the targets.
 
