@@ -25,6 +25,42 @@ def review_word_counts_by_rating(clean: DataFrame, k: int = 20) -> DataFrame:
     return ranked.select("star_rating", F.col("rank").cast("int"), "word", "occurrences")
 
 
+def product_complaint_words(by_product: DataFrame, min_score: float = 10.83) -> DataFrame:
+    """Words that mark a product's low-rated reviews against its other reviews.
+
+    ``by_product`` is the product detail table.  A word's score is the log-likelihood
+    ratio of its two-by-two table: low or other reviews, with or without the word.  The
+    default keeps words that chance alone would bring up once in a thousand.  Reviews
+    are counted per product and word before the shuffle, so a product with very many
+    reviews costs one row for each of its words and tasks.
+    """
+    low = F.col("star_rating") <= 2
+
+    def counted(suffix: str) -> list:
+        return [F.count_if(low).alias(f"low_{suffix}"), F.count_if(~low).alias(f"other_{suffix}")]
+
+    words = by_product.select(
+        "product_id", "star_rating", F.explode(F.array_distinct(letter_words("review_body"))).alias("word")
+    )
+    found = words.groupBy("product_id", "word").agg(*counted("with"))
+    tables = found.join(by_product.groupBy("product_id").agg(*counted("reviews")), "product_id")
+    has = F.col("low_with") + F.col("other_with")
+    total = F.col("low_reviews") + F.col("other_reviews")
+
+    def cell(observed, row, column):
+        return F.when(observed > 0, observed * F.ln(observed * total / (row * column))).otherwise(0.0)
+
+    score = 2 * sum(
+        cell(F.col(f"{kind}_with"), F.col(f"{kind}_reviews"), has)
+        + cell(F.col(f"{kind}_reviews") - F.col(f"{kind}_with"), F.col(f"{kind}_reviews"), total - has)
+        for kind in ("low", "other")
+    )
+    more_often = F.col("low_with") * F.col("other_reviews") > F.col("other_with") * F.col("low_reviews")
+    return tables.where(more_often).withColumn("score", score).where(F.col("score") >= min_score).select(
+        "product_id", "word", "low_with", "low_reviews", "other_with", "other_reviews", "score"
+    )
+
+
 def _seeded_hash(seed: int):
     return lambda w: F.xxhash64(w, F.lit(seed))
 

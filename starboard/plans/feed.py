@@ -85,12 +85,16 @@ def upsert_review_feed(
         current = _write_generation(table, merged, applied.unionByName(pending))
 
 
+_LOG_SCHEMA = "batch_id long, run string"
+
+
 def append_feed_batches(spark: SparkSession, data_dir: str, staged_root: str | None = None):
     """Append every delivered batch once to the staged raw feed table; returns that table."""
     root = staged_root or run_dir(spark, "staged_feed")
     log_path = os.path.join(root, "appended_batches")
     feed = read_feed(spark, data_dir)
-    seen = read_table(spark, log_path) if path_exists(spark, log_path) else None
+    # A run that stopped early may have left the log's folder without a file.
+    seen = read_table(spark, log_path, _LOG_SCHEMA) if path_exists(spark, log_path) else None
     pending = ops.append_once(feed, None if seen is None else seen.select("batch_id"))
     run = uuid.uuid4().hex
     folder = os.path.join(root, "staged_feed", run)
@@ -98,7 +102,7 @@ def append_feed_batches(spark: SparkSession, data_dir: str, staged_root: str | N
     # One file, so that the log names all batches of the run or none.
     new_ids = read_table(spark, folder, FEED_SCHEMA).select("batch_id").distinct()
     new_ids.withColumn("run", F.lit(run)).coalesce(1).write.mode("append").parquet(log_path)
-    runs = [row.run for row in read_table(spark, log_path).select("run").distinct().collect()]
+    runs = [row.run for row in read_table(spark, log_path, _LOG_SCHEMA).select("run").distinct().collect()]
     if not runs:
         return spark.createDataFrame([], FEED_SCHEMA)
     folders = [os.path.join(root, "staged_feed", name) for name in sorted(runs)]

@@ -44,6 +44,11 @@ def review_word_counts_by_rating(spark: SparkSession, data_dir: str, k: int = 20
     return text_mining.review_word_counts_by_rating(_clean(spark, data_dir), k)
 
 
+def product_complaint_words(spark: SparkSession, data_dir: str, min_score: float = 10.83) -> DataFrame:
+    """What customers complain about: the words that mark each product's low-rated reviews."""
+    return text_mining.product_complaint_words(detail.reviews_by_product(_clean(spark, data_dir)), min_score)
+
+
 def near_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of different reviews with nearly the same text."""
     return text_mining.near_duplicate_reviews(read_reviews(spark, data_dir))

@@ -332,3 +332,29 @@ SELECT product_id, day AS shift_date, a AS reviews_before, b AS reviews_after, b
 FROM best WHERE top > 0 AND weight >= top * (1 - 1e-9)
 QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY day) = 1
 """
+
+PRODUCT_COMPLAINT_WORDS_SQL = f"""WITH {CLEAN_REVIEWS_CTE}, {BY_PRODUCT_CTE}, totals AS (
+  SELECT product_id, count(*) FILTER (star_rating <= 2) AS low_reviews,
+         count(*) FILTER (star_rating > 2) AS other_reviews
+  FROM rbp GROUP BY ALL
+), words AS (
+  SELECT product_id, star_rating,
+         unnest(list_distinct(regexp_extract_all(lower(review_body), '[\\p{{L}}\\p{{N}}]+'))) AS word
+  FROM rbp
+), cells AS (
+  SELECT *, low_with + other_with AS has, low_reviews + other_reviews AS total
+  FROM (SELECT product_id, word, count(*) FILTER (star_rating <= 2) AS low_with,
+               count(*) FILTER (star_rating > 2) AS other_with FROM words GROUP BY ALL)
+  JOIN totals USING (product_id)
+), observed AS (
+  SELECT *, [[low_with, low_reviews * has], [low_reviews - low_with, low_reviews * (total - has)],
+             [other_with, other_reviews * has],
+             [other_reviews - other_with, other_reviews * (total - has)]] AS parts
+  FROM cells
+), scored AS (
+  SELECT *, 2 * list_sum(list_transform(parts, lambda c:
+    CASE WHEN c[1] > 0 THEN c[1] * ln(c[1] * total / c[2]) ELSE 0 END)) AS score
+  FROM observed
+)
+SELECT product_id, word, low_with, low_reviews, other_with, other_reviews, score
+FROM scored WHERE score >= 10.83 AND low_with * other_reviews > other_with * low_reviews"""

@@ -28,7 +28,7 @@ from starboard.plans.load import load_report as _load_report
 from starboard.plans.load import store_reviews_by_customer, store_reviews_by_product, store_stats
 from starboard.session import run_dir
 from starboard.sources.store import read_table, write_table
-from starboard.sources.tables import read_reviews
+from starboard.sources.tables import read_reviews, table_path
 
 DEFAULT_PERIOD = "2005-09"
 DEFAULT_RANGE = ("2010-01-01", "2010-03-31")
@@ -69,23 +69,23 @@ def label_review_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.label_review_priority(read_reviews(spark, data_dir))
 
 
-def quarantine_invalid_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected staged rows with all reasons; stored as a quarantine table, accepted rows go on."""
-    staged = read_reviews(spark, data_dir)
-    tagged = cleaning.rejection_reasons(staged)
-    out = run_dir(spark, "quarantine")
-    rejected = tagged.where(F.size("reasons") > 0).select(
+def quarantine_invalid_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rejected staged rows with all their reasons; the accepted rows are loaded.
+
+    Below ``out_dir`` the job writes the rejected rows to ``quarantine``, the accepted
+    ones as staged to ``accepted``, and from these the serving tables to ``tables``.
+    """
+    out = out_dir or run_dir(spark, "quarantine")
+    rejected, accepted = (os.path.join(out, name) for name in ("quarantine", "accepted"))
+    tagged = cleaning.rejection_reasons(read_reviews(spark, data_dir))
+    tagged.where(F.size("reasons") > 0).select(
         "review_id", "customer_id", "product_id", "star_rating", "review_date", "reasons"
+    ).write.mode("overwrite").parquet(rejected)
+    tagged.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(
+        table_path(accepted, "review_records")
     )
-    rejected.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-    accepted_reviews(staged).write.mode("overwrite").parquet(os.path.join(out, "accepted"))
-    return read_table(spark, os.path.join(out, "quarantine"))
-
-
-def accepted_reviews(staged: DataFrame) -> DataFrame:
-    """Staged rows that pass every serving rule, with review_date as DATE, for the load."""
-    tagged = cleaning.rejection_reasons(staged)
-    return cleaning.with_review_date(tagged.where(F.size("reasons") == 0).drop("reasons"))
+    _build_tables(spark, accepted, os.path.join(out, "tables"))
+    return read_table(spark, rejected)
 
 
 def dataset_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

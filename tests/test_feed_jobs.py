@@ -45,6 +45,13 @@ def test_append_after_a_stop_replaces_what_was_half_written(spark, sf_mid):
     assert rows_of_spark(jobs.append_feed_batches(spark, sf_mid, root)) == whole
 
 
+def test_append_after_a_stop_while_the_log_was_written(spark, sf_mid):
+    root = tempfile.mkdtemp(prefix="append-")
+    os.makedirs(os.path.join(root, "appended_batches", "_temporary"))
+    whole = rows_of_spark(jobs.append_feed_batches(spark, sf_mid))
+    assert rows_of_spark(jobs.append_feed_batches(spark, sf_mid, root)) == whole
+
+
 def test_upsert_rerun_changes_nothing_and_batches_apply_in_steps(spark, sf_mid):
     root = tempfile.mkdtemp(prefix="upsert-")
     stepwise = rows_of_spark(jobs.upsert_review_feed(spark, sf_mid, root, max_batches_per_generation=1))

@@ -10,10 +10,10 @@ from collections import Counter, defaultdict
 import numpy as np
 
 from starboard.operators import cleaning, graph, models, text_mining
-from starboard.plans import mining
+from starboard.plans import mining, review_sql
 from starboard.plans.review_sql import BY_PRODUCT_CTE, CLEAN_REVIEWS_CTE
 from starboard.sources.tables import read_reviews
-from tests.oracle import duck
+from tests.oracle import assert_same_rows, duck
 
 
 def _clean_sql(data_dir, select):
@@ -271,3 +271,9 @@ def test_sample_does_not_depend_on_the_folder(spark, sf_mid, tmp_path):
         for d in (sf_mid, str(tmp_path))
     )
     assert one == other and one
+
+
+def test_complaint_words_match_reference_sql(spark, sf_mid, odd_dir):
+    for data_dir in (sf_mid, odd_dir):
+        found = mining.product_complaint_words(spark, data_dir)
+        assert_same_rows(found, duck(data_dir), review_sql.PRODUCT_COMPLAINT_WORDS_SQL)

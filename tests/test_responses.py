@@ -59,6 +59,16 @@ def test_refresh_keeps_valid_responses_and_settles(spark, sf_mid):
     assert rows_of_spark(jobs.snapshot_refresh(spark, sf_mid, as_of, root).select(columns)) == rows
 
 
+def test_leaderboard_payloads_hold_the_rows_of_the_leaderboards(spark, sf_mid):
+    boards = {"prod": reviews.top_products, "cust": reviews.top_customers, "haters": reviews.top_haters,
+              "backers": reviews.top_backers}
+    pages = jobs.response_cache_snapshot(spark, sf_mid).where("cache_key like 'top%:10:2005-09'")
+    payloads = {r.cache_key: json.loads(r.payload) for r in pages.collect()}
+    for name, board in boards.items():
+        rows = [row.asDict() for row in board(spark, sf_mid).orderBy("rank").collect()]
+        assert payloads[f"top_{name}:10:2005-09"] == [{k: v for k, v in r.items() if k != "rank"} for r in rows] != []
+
+
 def test_pages_are_bounded_and_unknown_ids_have_an_empty_one(spark):
     by_product = spark.createDataFrame(
         [("A", 5, f"R{i}", "c", None, None) for i in range(7)],
