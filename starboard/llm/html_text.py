@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -48,43 +49,75 @@ CUT_NAMES = re.compile(
     r"subscribe|share|social|related|breadcrumbs?|menu|nav|navbar|navigation|pagination|footer|"
     r"masthead|complementary|contentinfo|search)(?:$|[\s_-])"
 )
+#: Wrappers of a whole page say in such names that a part is there or missing.
+_ABOUT_PARTS = re.compile(r"(?i)(?:^|(?<=\s))(?:no|has|with|without|hide|show)[_-]\S+|\S+-free(?=$|\s)")
+#: Parts with text of their own kind.  Any other named part stays if nearly all text of a page is in it.
+_OTHER_TEXT = re.compile(r"(?i)comments?|disqus|replies|cookies?|consent|notice|popup|modal|footer")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Containers around a block that share its points.
+LEVELS = 12
 ARTICLE_NAMES = re.compile(r"(?i)(?:^|[\s_-])(?:article|content|entry|main|post|story|text)(?:$|[\s_-])")
 _NAMED = re.compile(r"""(?is)\b(class|id|role|hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 _TAG = re.compile(
-    r"""(?s)<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|$)"""
+    r"""(?s)<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*)(?:>|$)"""
 )
 
 
 class Element:
     """A container with the points, text and link text gathered below it."""
 
-    __slots__ = ("name", "parent", "cut", "points", "chars", "linked", "blocks")
+    __slots__ = ("name", "parent", "cut", "points", "chars", "linked", "part", "titled")
 
     def __init__(self, name: str, parent: Element | None, cut: bool, points: float = 0.0) -> None:
         self.name, self.parent, self.cut, self.points = name, parent, cut, points
         self.chars = self.linked = 0
-        self.blocks: list[int] = []
+        #: Where the part begins that is cut for its name and holds this element.
+        self.part: int | None = None
+        #: Whether this is, or is in, the header of an article, whose headings stay.
+        self.titled = False
 
     def score(self) -> float:
         return self.points * (1 - self.linked / self.chars) if self.chars else 0.0
 
 
 def _describe(name: str, attributes: str) -> tuple[bool, float]:
-    """Whether an element is cut, and the points that its name and attributes give it."""
+    """Whether an element is cut, and the points that its name and attributes give it.
+
+    Points below zero mark a part that is cut only for its name.
+    """
     points = {"article": 25.0, "main": 25.0}.get(name, 0.0)
     for key, value in _NAMED.findall(attributes) if attributes.strip("/ ") else ():
         value = value.strip("\"'")
         if key.lower() == "hidden":
             return True, 0.0
-        if name not in ("body", "html", "article", "main") and CUT_NAMES.search(value):
-            return True, 0.0
+        if name not in ("body", "html", "article", "main") and CUT_NAMES.search(_ABOUT_PARTS.sub("", value)):
+            return True, -1.0 if not _OTHER_TEXT.search(value) else 0.0
         if ARTICLE_NAMES.search(value):
             points += 10.0
     return name in CUT, points
 
 
+def _in_article(node: Element | None) -> bool:
+    while node is not None and node.name not in ("article", "main"):
+        node = node.parent
+    return node is not None
+
+
 def extract_text(page: str) -> str:
     """Main text of one page: blocks in page order, joined by two line breaks; may be empty."""
+    spared: set[int] = set()
+    while True:
+        text, parts = _read(page, spared)
+        largest = max(parts, key=parts.get, default=None)
+        # A named part that holds nearly all text is the wrapper of the article.
+        if largest is None or parts[largest] <= 10 * len(text) or parts[largest] < 200:
+            return text
+        spared.add(largest)
+
+
+def _read(page: str, spared: set[int]) -> tuple[str, Counter]:
+    """Main text of a page, and the characters in each part that was cut for its name, by its position."""
+    parts: Counter = Counter()
     root = here = Element("#root", None, False)
     elements, blocks, owners, shares, words = [root], [], [], [], []
     links, linked, position = 0, 0, 0
@@ -102,12 +135,9 @@ def extract_text(page: str) -> str:
             shares.append(share)
             # The nearest container gets all points, the next half, then a third and so on.
             node, level = here if here.name not in ("p", "pre", "td") else here.parent or here, 1
-            up = here
-            while up is not None:
-                up.chars += len(text)
-                up.linked += share
-                up = up.parent
-            while node is not None:
+            here.chars += len(text)
+            here.linked += share
+            while node is not None and level <= LEVELS:
                 node.points += points / level
                 node, level = node.parent, level + 1
         linked = 0
@@ -117,6 +147,8 @@ def extract_text(page: str) -> str:
         if end > position and not here.cut:
             words.append(page[position:end])
             linked += (end - position) if links else 0
+        elif end > position and here.part is not None and not links:
+            parts[here.part] += len(page[position:end].strip())
 
     while (tag := _TAG.search(page, position)) is not None:
         text_to(tag.start())
@@ -156,12 +188,24 @@ def extract_text(page: str) -> str:
             if name == "hr":
                 continue
             cut, points = _describe(name, attributes)
-            here = Element(name, here, here.cut or cut, points)
+            named = points < 0 and not here.cut
+            if named and tag.start() in spared:
+                cut, named = False, False
+            outer, titled = here, here.titled or name == "header" and not here.cut and _in_article(here)
+            cut = (outer.cut or cut) and not (outer.titled and name in HEADINGS)
+            here = Element(name, outer, cut, max(points, 0.0))
+            here.titled = titled and name not in ("nav", "form")
+            here.part = tag.start() if named else outer.part if name not in CUT else None
             elements.append(here)
     text_to(len(page))
     end_block()
     if not blocks:
-        return ""
+        return "", parts
+    # Every element stands behind its parent, so sums pass upwards in one go.
+    for node in reversed(elements):
+        if node.parent is not None:
+            node.parent.chars += node.chars
+            node.parent.linked += node.linked
     best = max(elements, key=Element.score)
     kept = {id(best)}
     for node in elements:
@@ -195,10 +239,11 @@ def extract_text(page: str) -> str:
         inside.update(dict.fromkeys(path, found))
         return found
 
-    return "\n\n".join(
+    text = "\n\n".join(
         text for text, owner, share in zip(blocks, owners, shares)
         if within(owner) or id(owner) in around and share < 0.5 * len(text)
     )
+    return text, parts
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
