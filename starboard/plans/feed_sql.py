@@ -96,3 +96,21 @@ SELECT measure, strftime(review_date, '%Y-%m') AS period, id,
        sum(was)::BIGINT AS old_count, sum(now)::BIGINT AS new_count
 FROM counted WHERE id IS NOT NULL
 GROUP BY ALL HAVING sum(was) <> sum(now)"""
+
+# Here the view review_records also holds the records of the CSV exports.
+LOAD_ALL_SOURCES_SQL = f"""WITH reviews AS (
+  SELECT *, strftime(review_date, '%Y-%m') AS period FROM ({UPSERT_REVIEW_FEED_SQL})
+), held AS (
+  SELECT 'reviews_by_product' AS table_name, period, review_id AS id FROM reviews WHERE star_rating IS NOT NULL
+  UNION ALL SELECT 'reviews_by_customer', period, review_id FROM reviews WHERE customer_id IS NOT NULL
+  UNION ALL SELECT 'product_stats_by_period', period, product_id FROM reviews
+  UNION ALL SELECT 'customer_stats_by_period', period, customer_id FROM reviews WHERE customer_id IS NOT NULL
+  UNION ALL SELECT 'customer_verified_stats_by_period', period, customer_id FROM reviews
+    WHERE customer_id IS NOT NULL AND verified_purchase = 'Y'
+  UNION ALL SELECT 'hater_stats_by_period', period, customer_id FROM reviews
+    WHERE customer_id IS NOT NULL AND star_rating <= 2
+  UNION ALL SELECT 'backer_stats_by_period', period, customer_id FROM reviews
+    WHERE customer_id IS NOT NULL AND star_rating >= 4
+)
+SELECT table_name, period, count(DISTINCT id) AS row_count, count(*) AS reviews
+FROM held GROUP BY ALL"""
