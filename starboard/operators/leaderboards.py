@@ -15,12 +15,15 @@ so ``'1306'`` precedes ``'299'``); ties at the cut go to the smaller id and
 from __future__ import annotations
 
 import re
-from datetime import date
+from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starboard.functions.dates import review_period
+from starboard.operators.cleaning import clean_reviews
 from starboard.operators.stats import LEADERBOARD_MEASURES, PRODUCTS, Measure, monthly_counts
 
 _PERIOD = re.compile(r"^[0-9]{4}-(0[1-9]|1[0-2])$")
@@ -88,6 +91,43 @@ def top_in_date_range(
     return _ranked_top(counts, measure.id_column, measure.count_column, n)
 
 
+def whole_months(start: date, end: date) -> tuple[date, date] | None:
+    """First and last day of the whole calendar months in an inclusive date range, if it has any."""
+    first = start if start.day == 1 else (start.replace(day=1) + timedelta(days=32)).replace(day=1)
+    last = (end + timedelta(days=1)).replace(day=1) - timedelta(days=1)
+    return (first, last) if first <= last else None
+
+
+def top_in_range_from_stats(
+    stats: DataFrame, staged: DataFrame, measure: Measure, n: int, start_date: str | date, end_date: str | date
+) -> DataFrame:
+    """Top n over an inclusive date range, from stored monthly counts and the days at both ends.
+
+    Whole months come from ``stats``, of which only their folders are read.  Only the
+    days before and after them are counted from ``staged`` reviews, and not at all if
+    the range starts and ends with a month.
+    """
+    check_n(n)
+    start, end = (date.fromisoformat(str(day)) for day in (start_date, end_date))
+    months, held, ends = whole_months(start, end), F.lit(False), [(start, end)]
+    if months:
+        first, last = months
+        held = F.col("period").between(f"{first:%Y-%m}", f"{last:%Y-%m}")
+        ends = [(start, first - timedelta(days=1)), (last + timedelta(days=1), end)]
+    parts = [stats.where(held).select(measure.id_column, measure.count_column)]
+    for begin, close in ends:
+        if begin <= close:
+            near = staged.where(reduce(or_, (
+                F.col("review_date").contains(f"{year:04d}") for year in range(begin.year, close.year + 1)
+            )))
+            days = clean_reviews(near).where(F.col("review_date").between(F.lit(begin), F.lit(close)))
+            parts.append(monthly_counts(days, measure).select(measure.id_column, measure.count_column))
+    counts = reduce(DataFrame.unionByName, parts).groupBy(measure.id_column).agg(
+        F.sum(measure.count_column).cast("int").alias(measure.count_column)
+    )
+    return _ranked_top(counts, measure.id_column, measure.count_column, n)
+
+
 def monthly_measure_counts(clean: DataFrame) -> DataFrame:
     """(measure, period, id, count) for products, customers, haters and backers in one pass.
 

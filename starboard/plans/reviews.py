@@ -196,36 +196,40 @@ def top_backers(
     return _month_top(spark, data_dir, BACKERS, n, period, tables_dir)
 
 
-def _range_top(spark, data_dir, measure, n, start_date, end_date):
+def _range_top(spark, data_dir, measure, n, start_date, end_date, tables_dir=None):
+    if tables_dir:
+        stored = read_table(spark, os.path.join(tables_dir, STATS_TABLES[measure.name]))
+        staged = read_reviews(spark, data_dir)
+        return leaderboards.top_in_range_from_stats(stored, staged, measure, n, start_date, end_date)
     return leaderboards.top_in_date_range(_clean(spark, data_dir), measure, n, start_date, end_date)
 
 
 def top_products_in_range(
-    spark, data_dir, n: int = 10, start_date=DEFAULT_RANGE[0], end_date=DEFAULT_RANGE[1]
+    spark, data_dir, n: int = 10, start_date=DEFAULT_RANGE[0], end_date=DEFAULT_RANGE[1], tables_dir=None
 ):
     """The n most reviewed products over an inclusive date range."""
-    return _range_top(spark, data_dir, PRODUCTS, n, start_date, end_date)
+    return _range_top(spark, data_dir, PRODUCTS, n, start_date, end_date, tables_dir)
 
 
 def top_customers_in_range(
-    spark, data_dir, n: int = 10, start_date=DEFAULT_RANGE[0], end_date=DEFAULT_RANGE[1]
+    spark, data_dir, n: int = 10, start_date=DEFAULT_RANGE[0], end_date=DEFAULT_RANGE[1], tables_dir=None
 ):
     """The n customers with the most reviews over an inclusive date range."""
-    return _range_top(spark, data_dir, CUSTOMERS, n, start_date, end_date)
+    return _range_top(spark, data_dir, CUSTOMERS, n, start_date, end_date, tables_dir)
 
 
 def top_haters_in_range(
-    spark, data_dir, n: int = 10, start_date=DEFAULT_RANGE[0], end_date=DEFAULT_RANGE[1]
+    spark, data_dir, n: int = 10, start_date=DEFAULT_RANGE[0], end_date=DEFAULT_RANGE[1], tables_dir=None
 ):
     """The n customers with the most low-rated reviews over an inclusive date range."""
-    return _range_top(spark, data_dir, HATERS, n, start_date, end_date)
+    return _range_top(spark, data_dir, HATERS, n, start_date, end_date, tables_dir)
 
 
 def top_backers_in_range(
-    spark, data_dir, n: int = 10, start_date=DEFAULT_RANGE[0], end_date=DEFAULT_RANGE[1]
+    spark, data_dir, n: int = 10, start_date=DEFAULT_RANGE[0], end_date=DEFAULT_RANGE[1], tables_dir=None
 ):
     """The n customers with the most high-rated reviews over an inclusive date range."""
-    return _range_top(spark, data_dir, BACKERS, n, start_date, end_date)
+    return _range_top(spark, data_dir, BACKERS, n, start_date, end_date, tables_dir)
 
 
 def top_per_period(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

@@ -120,6 +120,21 @@ def test_load_reports_rows_and_failures_and_serves_lookups(spark, sf_mid):
     assert all(not r.success and r.error_message and r.rows_processed == 0 and not r.output_path for r in failed)
 
 
+def test_ranges_and_refreshes_read_the_stored_tables(spark, sf_mid):
+    out = tempfile.mkdtemp(prefix="tables-")
+    load.build_review_tables(spark, sf_mid, out)
+    for start, end in (("2010-01-01", "2010-03-31"), ("2009-11-17", "2010-02-03"), ("2012-05-04", "2012-05-20"),
+                       ("2011-12-31", "2012-01-31"), ("2012-02-02", "2012-02-01")):
+        for board in (reviews.top_products_in_range, reviews.top_haters_in_range):
+            stored = board(spark, sf_mid, 10, start, end, tables_dir=out)
+            assert rows_of_spark(stored) == rows_of_spark(board(spark, sf_mid, 10, start, end))
+    plan = reviews.top_products_in_range(spark, sf_mid, tables_dir=out)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(period" in plan and "review_records" not in plan
+    columns = ["cache_key", "page", "payload", "expires_at"]
+    fresh = jobs.snapshot_refresh(spark, sf_mid, tables_dir=out).select(columns)
+    assert rows_of_spark(fresh) == rows_of_spark(jobs.snapshot_refresh(spark, sf_mid).select(columns))
+
+
 def test_version_history_ends_with_the_merged_review(spark, sf_mid):
     history = feed.review_version_history(spark, sf_mid).collect()
     merged = {r.review_id: r for r in feed.upsert_review_feed(spark, sf_mid).collect()}
