@@ -157,7 +157,7 @@ def robust_fits(rows: DataFrame, names: list[str]) -> DataFrame:
         size = now
 
 
-def judge_documents(docs: DataFrame, limit: float = 40.0) -> DataFrame:
+def judge_documents(docs: DataFrame, limit: float = 23.5) -> DataFrame:
     """Statistics and verdict for every document.
 
     Args:
