@@ -10,6 +10,8 @@ so false discoveries are controlled among strings of like length.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,34 +34,65 @@ LENGTHS = (20, 32, 48, 96)
 FALSE_SHARE = 0.001
 MASK = "[secret]"
 
+_BLOCK = 256
 _SPAN = "struct<start:int,rank:int,end:int,value:string>"
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it occurs there."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _gather(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each whole number combined with all before it, for a short array.
+
+    The results are gathered in a string: the state is copied at every step, and
+    a string is copied far faster than an array.
+    """
+    none = F.struct(F.lit(0).alias("last"), F.lit("").alias("all"))
+
+    def step(state: Column, value: Column) -> Column:
+        last = combine(state["last"], value)
+        return F.struct(last.alias("last"), F.concat(state["all"], last.cast("string"), F.lit(",")).alias("all"))
+
+    results = F.split(F.aggregate(values, none, step, lambda state: state["all"]), ",")
+    return F.array_compact(F.transform(results, lambda result: result.try_cast("int")))
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each whole number combined with all before it, block by block and then across blocks."""
+
+    def joined(blocks: Column) -> Column:
+        before = F.concat(F.array(F.lit(0)), _gather(F.transform(blocks, lambda b: F.try_element_at(b, F.lit(-1))), combine))
+        return F.flatten(F.array_compact(F.zip_with(
+            blocks, before, lambda block, at: F.transform(block, lambda value: combine(at, value))
+        )))
+
+    def split(values: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(_BLOCK))
+        return _with(F.transform(starts, lambda start: _gather(F.slice(values, start, _BLOCK), combine)), joined)
+
+    return _with(values, split)
+
+
 def _matches(text: Column, pattern: str, group: int, least: int, rank: int) -> Column:
     """Places of all matches in code points, from the lengths of what lies between them."""
-    gaps, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    parts = F.transform(found, lambda match, i: F.struct(
-        F.length(F.get(gaps, i)).alias("gap"), F.length(match).alias("size"),
-        F.get(values, i).alias("value"),
-    ))
-    none = F.array().cast(f"array<{_SPAN}>")
-
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + part["gap"]
-        span = F.struct(
-            start.alias("start"), F.lit(rank).alias("rank"), (start + part["size"]).alias("end"),
-            part["value"].alias("value"),
-        )
-        return F.struct(
-            (start + part["size"]).alias("at"), F.concat(state["spans"], F.array(span)).alias("spans")
-        )
-
-    spans = F.aggregate(
-        parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda state: state["spans"]
+    # Gaps, matches and values side by side; the text after the last match has no match of its own.
+    parts = F.arrays_zip(
+        F.split(text, pattern, -1),
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(group)),
     )
-    long = F.filter(spans, lambda span: F.length(span["value"]) >= least)
-    return F.when(text.rlike(pattern), long).otherwise(none)
+
+    def spans(parts: Column) -> Column:
+        sizes = F.transform(parts, lambda part: F.length(part["0"]) + F.coalesce(F.length(part["1"]), F.lit(0)))
+        places = F.zip_with(parts, _running(sizes, lambda at, size: at + size), lambda part, end: F.struct(
+            (end - F.length(part["1"])).alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
+            part["2"].alias("value"),
+        ))
+        return F.filter(places, lambda span: F.length(span["value"]) >= least)
+
+    return F.when(text.rlike(pattern), _with(parts, spans)).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
 def randomness(value: Column) -> Column:
@@ -95,7 +128,7 @@ def randomness(value: Column) -> Column:
 
 def _chance(score: Column) -> Column:
     """Upper tail of the normal distribution, as the negative decimal logarithm."""
-    return F.log10(1 + F.exp(F.least(1.5976 * score + 0.070566 * score * score * score, F.lit(600.0))))
+    return _with(score, lambda z: F.log10(1 + F.exp(F.least(1.5976 * z + 0.070566 * z * z * z, F.lit(600.0)))))
 
 
 def _length_class(value: Column) -> Column:
@@ -131,6 +164,35 @@ def discovery_limits(docs: DataFrame) -> dict[int, float]:
     return {row.length_class: row.bin / 10 for row in limits.collect()}
 
 
+def _outside_matches(spans: Column) -> Column:
+    """Sorted ``spans`` without the candidates that lie inside one match of a pattern."""
+
+    def outside(spans: Column) -> Column:
+        ends = F.transform(spans, lambda span: F.when(span["rank"] < len(KINDS), span["end"]).otherwise(0))
+        return F.array_compact(F.zip_with(spans, _running(ends, F.greatest), lambda span, covered: F.when(
+            (span["rank"] < len(KINDS)) | (span["end"] > covered), span
+        )))
+
+    return _with(spans, outside)
+
+
+def _secret_spans(docs: DataFrame) -> Column:
+    """All secrets of a row's text by start, then kind."""
+    limits = [F.lit(k) for pair in discovery_limits(docs).items() for k in pair]
+    text = F.coalesce("text", F.lit(""))
+    base = [_matches(text, *rule, rank) for rank, rule in enumerate(KINDS.values())]
+    if not limits:
+        return F.sort_array(F.concat(*base))
+
+    def is_secret(span: Column) -> Column:
+        least = F.try_element_at(F.create_map(*limits), _length_class(span["value"]))
+        return F.when(span["rank"] < len(KINDS), True).otherwise(
+            F.coalesce(_chance(randomness(span["value"])) >= least, F.lit(False))
+        )
+
+    return F.filter(_outside_matches(F.sort_array(F.concat(*base, _candidates(text)))), is_secret)
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with ``secrets``: all spans by start, then kind.
 
@@ -139,47 +201,42 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     Returns:
         The same rows with an array of ``start``, ``rank`` (of the kind), ``end``
-        (exclusive) and ``value``, in code points.  Random strings are reported
-        where no pattern matches.  An own column ``secrets`` is replaced.
+        (exclusive) and ``value``, in code points.  A random string that reaches
+        beyond the match of a pattern is reported whole beside it; one inside a
+        match is not.  An own column ``secrets`` is replaced.
     """
-    limits = discovery_limits(docs)
-    text = F.coalesce("text", F.lit(""))
-    base = F.concat(
-        *(_matches(text, *rule, rank) for rank, rule in enumerate(KINDS.values()))
-    )
-    enough = [F.lit(k) for pair in limits.items() for k in pair]
-    found = docs.withColumn("secrets", base)
-    if enough:
-        limit = F.create_map(*enough)
-
-        def is_secret(candidate: Column) -> Column:
-            least = F.try_element_at(limit, _length_class(candidate["value"]))
-            known = F.exists("secrets", lambda s: (
-                (s["start"] < candidate["end"]) & (candidate["start"] < s["end"])
-            ))
-            return ~known & F.coalesce(_chance(randomness(candidate["value"])) >= least, F.lit(False))
-
-        found = found.withColumn("secrets", F.concat("secrets", F.filter(_candidates(text), is_secret)))
-    return found.withColumn("secrets", F.sort_array("secrets"))
+    return docs.withColumn("secrets", _secret_spans(docs))
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with every secret replaced by a mask and ``n_chars`` counted anew."""
-
-    def step(state: Column, span: Column) -> Column:
-        begins = span["start"] >= state["at"]
-        gap = F.substr("text", state["at"] + 1, span["start"] - state["at"])
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(begins, F.concat(state["text"], gap, F.lit(MASK))).otherwise(state["text"]).alias("text"),
-        )
+    """``docs`` with every secret replaced by a mask and ``n_chars`` counted anew.
 
-    masked = F.aggregate(
-        "secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
-        lambda state: F.concat(state["text"], F.substr("text", state["at"] + 1)),
-    )
-    done = find_secrets(docs).withColumn(
-        "text", F.when(F.size("secrets") > 0, masked).otherwise(F.col("text"))
+    Secrets that overlap share one mask.  All other columns stay as they are.
+    """
+    taken = {name.lower() for name in docs.columns}
+    spans = "secrets"
+    while spans in taken:
+        spans += "_"
+
+    def mask(wide: Column) -> Column:
+        """The text with its secrets masked, from its code points in four bytes each."""
+
+        def cut(at: Column, end: Column) -> Column:
+            # The blank in front keeps a byte order mark from being taken for one.
+            piece = F.concat(F.lit(b"\0\0\0 "), F.substr(wide, 4 * at + 1, 4 * (end - at)))
+            return F.substr(F.decode(piece, "UTF-32"), F.lit(2))
+
+        # Text is kept from where all earlier secrets have ended.
+        ended = _running(F.transform(spans, lambda span: span["end"]), F.greatest)
+        kept = F.zip_with(spans, F.concat(F.array(F.lit(0)), ended), lambda span, at: F.when(
+            span["start"] >= at, cut(at, span["start"])
+        ))
+        rest = cut(F.array_max(F.transform(spans, lambda span: span["end"])), F.shiftright(F.length(wide), 2))
+        return F.array_join(F.concat(F.array_compact(kept), F.array(rest)), MASK)
+
+    masked = _with(F.encode("text", "UTF-32"), mask)
+    done = docs.withColumn(spans, _secret_spans(docs)).withColumn(
+        "text", F.when(F.size(spans) > 0, masked).otherwise(F.col("text"))
     )
     return done.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
