@@ -1,7 +1,8 @@
 """Filtering URLs by allow and block rules and a model of how blocked URLs look.
 
 A short rule list decides the URLs it covers.  Gradient-boosted trees on
-lexical features, trained on the URLs and the rules' verdicts, decide the rest.
+lexical features decide the rest.  They learn from labelled URLs or, without
+any, from all URLs and the rules' verdicts.
 """
 
 from __future__ import annotations
@@ -97,41 +98,53 @@ def with_lexical_features(urls: DataFrame) -> DataFrame:
     })
 
 
+def _parts(urls: DataFrame) -> DataFrame:
+    """``urls`` with the host, path and lexical features of each."""
+    host, path = host_and_path(F.col("url"))
+    return with_lexical_features(urls.withColumns({"host": host, "path": path}))
+
+
 def filter_urls(
-    pages: DataFrame, rules: tuple[Rule, ...] = RULES, training_rows: int = 20_000, seed: int = 7
+    pages: DataFrame, rules: tuple[Rule, ...] = RULES, labelled: DataFrame | None = None,
+    training_rows: int = 20_000, seed: int = 7,
 ) -> DataFrame:
     """Verdict for every URL.
 
-    A URL that no rule covers counts as not blocked in training, so the model
-    blocks only what looks like blocked URLs and unlike all others.  It is
-    fitted on at most ``training_rows`` URLs in the order of a hash; the
-    suffix rates come from all of them.  Without a blocked URL, or with nothing
-    else, there is nothing to learn and uncovered URLs are allowed.
+    The model is fitted on at most ``training_rows`` labelled URLs in the order of a
+    hash; the suffix rates come from all of them.  Without a blocked example, or with
+    nothing else, there is nothing to learn and uncovered URLs are allowed.
 
     Args:
         pages: ``page_id`` and ``url`` (null: empty host and path); repeated rows
             are judged each time, other columns are ignored.
+        labelled: ``url`` and ``blocked`` (true or false; null rows are ignored).  By
+            default all pages, where those that no rule covers count as not blocked: the
+            model then blocks only what looks like blocked URLs and unlike all others.
+            A rule for one folder of a host says little about the rest of the host, so
+            learning from covered pages alone would block whole hosts.
 
     Returns:
         ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the model's
         ``block_probability``.
     """
-    host, path = host_and_path(F.col("url"))
-    urls = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
-    urls = with_lexical_features(
-        urls.withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules))
+    urls = _parts(pages.select("page_id", "url")).withColumn(
+        "fit", matching_rule(F.col("host"), F.col("path"), rules)
     )
-    blocked = F.coalesce((F.col("fit.verdict") == "block").cast("double"), F.lit(0.0))
-    urls = urls.withColumn("blocked", blocked)
+    if labelled is None:
+        examples = urls.withColumn("blocked", F.coalesce(F.col("fit.verdict") == "block", F.lit(False)))
+    else:
+        examples = _parts(labelled.select("url", "blocked").where("blocked is not null"))
+    examples = examples.withColumn("blocked", F.col("blocked").cast("double"))
     # One row per suffix; Spark picks the join by the size of this side.
-    rates = urls.groupBy("suffix").agg(
-        (F.sum("blocked") / (F.count("*") + 10)).alias("suffix_block_rate")
-    )
-    urls = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
-        urls.join(rates, "suffix")
-    )
+    rates = examples.groupBy("suffix").agg((F.sum("blocked") / (F.count("*") + 10)).alias("suffix_block_rate"))
+
+    def with_features(rows: DataFrame) -> DataFrame:
+        rated = rows.join(rates, "suffix", "left").fillna(0.0, ["suffix_block_rate"])
+        return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rated)
+
+    urls, examples = with_features(urls), with_features(examples)
     sample = (
-        urls.select("features", "blocked", F.xxhash64("url", F.lit(seed)).alias("draw"))
+        examples.select("features", "blocked", F.xxhash64("url", F.lit(seed)).alias("draw"))
         .orderBy("draw", "blocked")
         .limit(training_rows)
         .cache()
