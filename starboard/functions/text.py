@@ -18,7 +18,7 @@ def _as_column(col: Column | str) -> Column:
 
 def _tokens(col: Column | str) -> Column:
     # split keeps empty strings at the edges; drop them so an empty body has no words.
-    return F.filter(F.split(_as_column(col), _SEPARATORS), lambda w: w != "")
+    return F.array_remove(F.split(_as_column(col), _SEPARATORS), "")
 
 
 def word_count(col: Column | str) -> Column:

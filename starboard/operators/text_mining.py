@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from hashlib import blake2b
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,81 +67,97 @@ def product_complaint_words(by_product: DataFrame, min_score: float = 10.83) ->
     )
 
 
-def _seeded_hash(seed: int):
-    return lambda w: F.xxhash64(w, F.lit(seed))
+def _hashed(words: pa.Array) -> np.ndarray:
+    """64-bit hash of each word."""
+    encoded = words.dictionary_encode()
+    digests = b"".join(blake2b(w.encode(), digest_size=8).digest() for w in encoded.dictionary.to_pylist())
+    return np.frombuffer(digests, np.uint64)[encoded.indices.to_numpy()]
+
+
+def _bands(bands: int, rows_per_band: int):
+    """Bucket of each word set in each band, from the MinHash values of its words."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        draws = np.random.default_rng(3).integers(0, 2**63, (bands, rows_per_band, 2), np.uint64)
+        for batch in batches:
+            if not len(batch):
+                continue
+            words = pc.split_pattern(batch.column("words"), " ")
+            hashes = _hashed(words.flatten())
+            starts = np.append(0, np.cumsum(words.value_lengths().to_numpy())[:-1])
+            for band in range(bands):
+                bucket = np.full(len(batch), band, np.uint64)
+                for flip, factor in draws[band]:
+                    mixed = (hashes ^ flip) * (factor | np.uint64(1))
+                    mixed ^= mixed >> np.uint64(32)
+                    bucket = (bucket ^ np.minimum.reduceat(mixed, starts)) * np.uint64(0x9E3779B97F4A7C15)
+                    bucket ^= bucket >> np.uint64(29)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(bucket.view(np.int64)), batch.column("set_key")], ["bucket", "set_key"]
+                )
+
+    return sign
 
 
-def minhash_signature(words_col: str, num_hashes: int) -> list:
-    """MinHash values of a word set: for each seed, the smallest 64-bit hash of any word."""
-    return [
-        F.array_min(F.transform(F.col(words_col), _seeded_hash(i))) for i in range(num_hashes)
-    ]
+def candidate_sets(sets: DataFrame, bands: int = 26, rows_per_band: int = 8) -> DataFrame:
+    """(key_a, key_b): word sets that share a band of MinHash values.
+
+    ``sets`` has ``set_key`` and ``words``, the set's distinct words with spaces between.
+    """
+    banded = sets.select("set_key", "words").mapInArrow(_bands(bands, rows_per_band), "bucket long, set_key long")
+    # There is a row for each set and band, too many to broadcast.
+    a, b = banded.toDF("bucket", "key_a"), banded.toDF("bucket", "key_b").hint("merge")
+    return a.join(b, "bucket").where(F.col("key_a") < F.col("key_b")).select("key_a", "key_b").distinct()
 
 
 def near_duplicate_reviews(
     staged: DataFrame,
     min_words: int = 10,
     min_similarity: float = 0.8,
-    bands: int = 12,
-    rows_per_band: int = 5,
+    bands: int = 26,
+    rows_per_band: int = 8,
 ) -> DataFrame:
     """Pairs of different reviews whose word sets have Jaccard similarity >= min_similarity.
 
     Candidates come from MinHash locality-sensitive hashing: a signature of
     ``bands * rows_per_band`` MinHash values is cut into bands, and reviews
-    sharing a band value become candidates.  With 12 bands of 5 rows a pair at
-    similarity 0.9 is found with probability above 0.9999, one at 0.5 with
-    about 0.3, and unrelated texts almost never.  Identical word sets are
+    sharing a band value become candidates.  With 26 bands of 8 rows a pair at
+    similarity 0.8 is found with probability 0.99, one at 0.9 with over 0.99999.
+    Reviews that merely share common words, at 0.2, meet once in 15,000 pairs, so
+    that candidates don't outgrow the reviews.  Identical word sets are
     collapsed to one set before banding, so copies of a popular text cost one
     signature, not one per copy.  Every candidate's exact similarity is then
     computed from the word sets and filtered, so no reported pair is below the
     threshold.
     """
+    # A word set travels as one text, its words in order; words hold no spaces.
     docs = (
         staged.where(F.col("review_id").isNotNull() & F.col("review_body").isNotNull())
         .where(word_count("review_body") >= min_words)
-        .select("review_id", F.array_sort(word_set("review_body")).alias("words"))
-        .distinct()
-        .withColumn("set_id", F.md5(F.array_join("words", " ")))
-    )
-    sets = docs.groupBy("set_id").agg(F.first("words").alias("words"))
-    n = bands * rows_per_band
-    signed = sets.select("set_id", F.array(*minhash_signature("words", n)).alias("sig"))
-    banded = signed.select(
-        "set_id",
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(bands - 1)),
-                lambda b: F.xxhash64(F.slice("sig", b * rows_per_band + 1, rows_per_band)),
-            )
-        ).alias("band", "bucket"),
+        .select("review_id", F.array_join(F.sort_array(word_set("review_body")), " ").alias("words"))
+        .withColumn("set_id", F.md5("words"))
+        .withColumn("set_key", F.xxhash64("set_id"))
     )
-    a, b = banded.alias("a"), banded.alias("b")
-    candidate_sets = (
-        a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket")))
-        .where(F.col("a.set_id") < F.col("b.set_id"))
-        .select(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b"))
-        .distinct()
-    )
-    words = sets.select("set_id", "words")
+    # Buckets and candidates carry a short key.  Should two sets share one, both are compared.
+    sets = docs.select("set_key", "set_id", "words").repartition("set_key").dropDuplicates(["set_key", "set_id"])
+    wa, wb = F.split("wa", " "), F.split("wb", " ")
     scored = (
-        candidate_sets.join(words.withColumnRenamed("set_id", "set_a").withColumnRenamed("words", "wa"), "set_a")
-        .join(words.withColumnRenamed("set_id", "set_b").withColumnRenamed("words", "wb"), "set_b")
+        candidate_sets(sets, bands, rows_per_band)
+        .join(sets.toDF("key_a", "set_a", "wa").hint("merge"), "key_a")
+        .join(sets.toDF("key_b", "set_b", "wb").hint("merge"), "key_b")
         .select(
             "set_a",
             "set_b",
-            (
-                F.size(F.array_intersect("wa", "wb")).cast("double")
-                / F.size(F.array_union("wa", "wb"))
-            ).alias("similarity"),
+            (F.size(F.array_intersect(wa, wb)).cast("double") / F.size(F.array_union(wa, wb))).alias("similarity"),
         )
         .where(F.col("similarity") >= min_similarity)
     )
+    members = docs.select("set_id", "review_id").distinct()
     # Pairs of sets, plus each set with itself (reviews sharing one word set).
-    same = docs.select(F.col("set_id").alias("set_a"), F.col("set_id").alias("set_b"),
-                       F.lit(1.0).alias("similarity")).distinct()
+    same = members.groupBy("set_id").count().where("count > 1").select(
+        F.col("set_id").alias("set_a"), F.col("set_id").alias("set_b"), F.lit(1.0).alias("similarity")
+    )
     set_pairs = scored.unionByName(same)
-    members = docs.select("set_id", "review_id")
     pairs = (
         set_pairs.join(members.toDF("set_a", "id_a"), "set_a")
         .join(members.toDF("set_b", "id_b"), "set_b")

@@ -277,3 +277,14 @@ def test_complaint_words_match_reference_sql(spark, sf_mid, odd_dir):
     for data_dir in (sf_mid, odd_dir):
         found = mining.product_complaint_words(spark, data_dir)
         assert_same_rows(found, duck(data_dir), review_sql.PRODUCT_COMPLAINT_WORDS_SQL)
+
+
+def test_reviews_that_share_only_common_words_are_rarely_compared(spark):
+    # Made-up word sets: 16 words that all hold and 24 of their own, so any two are alike by a quarter.
+    common = [f"common{i}" for i in range(16)]
+    sets = [(n, " ".join(common + [f"own{n}x{i}" for i in range(24)])) for n in range(600)]
+    copy = (600, sets[0][1].rsplit(" ", 1)[0] + " other")
+    found = text_mining.candidate_sets(spark.createDataFrame([*sets, copy], "set_key long, words string"))
+    pairs = {tuple(row) for row in found.collect()}
+    assert (0, 600) in pairs
+    assert len(pairs) < len(sets)
