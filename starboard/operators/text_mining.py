@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starboard.functions.text import letter_words, word_count, word_set
+from starboard.operators.joins import spread_join
 
 
 def review_word_counts_by_rating(clean: DataFrame, k: int = 20) -> DataFrame:
@@ -31,6 +32,17 @@ def review_word_counts_by_rating(clean: DataFrame, k: int = 20) -> DataFrame:
     return ranked.select("star_rating", F.col("rank").cast("int"), "word", "occurrences")
 
 
+def telling_products(reviews: DataFrame, min_score: float) -> DataFrame:
+    """Products with ``low_reviews`` and ``other_reviews`` enough for a word to score ``min_score``.
+
+    No word scores higher than one that all low reviews hold and no other does.
+    """
+    low, other = F.col("low_reviews"), F.col("other_reviews")
+    most = 2 * (low * F.ln((low + other) / low) + other * F.ln((low + other) / other))
+    # The margin covers rounding.
+    return reviews.where((low > 0) & (other > 0)).where(most >= min_score - 1e-6)
+
+
 def product_complaint_words(by_product: DataFrame, min_score: float = 10.83) -> DataFrame:
     """Words that mark a product's low-rated reviews against its other reviews.
 
@@ -38,18 +50,22 @@ def product_complaint_words(by_product: DataFrame, min_score: float = 10.83) ->
     ratio of its two-by-two table: low or other reviews, with or without the word.  The
     default keeps words that chance alone would bring up once in a thousand.  Reviews
     are counted per product and word before the shuffle, so a product with very many
-    reviews costs one row for each of its words and tasks.
+    reviews costs one row for each of its words and tasks.  Products with too few reviews
+    for any word to reach ``min_score`` are left out before their words are counted.
     """
     low = F.col("star_rating") <= 2
 
     def counted(suffix: str) -> list:
         return [F.count_if(low).alias(f"low_{suffix}"), F.count_if(~low).alias(f"other_{suffix}")]
 
-    words = by_product.select(
+    reviews = telling_products(by_product.groupBy("product_id").agg(*counted("reviews")), min_score)
+    # Rows of a product meet in few tasks, so its words are counted there almost once.
+    told = spread_join(by_product, reviews.select("product_id"), ["product_id"], F.col("review_id"))
+    words = told.select(
         "product_id", "star_rating", F.explode(F.array_distinct(letter_words("review_body"))).alias("word")
     )
     found = words.groupBy("product_id", "word").agg(*counted("with"))
-    tables = found.join(by_product.groupBy("product_id").agg(*counted("reviews")), "product_id")
+    tables = found.join(reviews, "product_id")
     has = F.col("low_with") + F.col("other_with")
     total = F.col("low_reviews") + F.col("other_reviews")
 

@@ -288,3 +288,9 @@ def test_reviews_that_share_only_common_words_are_rarely_compared(spark):
     pairs = {tuple(row) for row in found.collect()}
     assert (0, 600) in pairs
     assert len(pairs) < len(sets)
+
+
+def test_products_without_enough_reviews_have_no_telling_words(spark):
+    counts = [("few", 2, 7), ("enough", 4, 7), ("only low", 90, 0), ("only other", 0, 90)]
+    reviews = spark.createDataFrame(counts, "product_id string, low_reviews long, other_reviews long")
+    assert [r.product_id for r in text_mining.telling_products(reviews, 10.83).collect()] == ["enough"]
