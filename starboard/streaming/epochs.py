@@ -17,12 +17,9 @@ def epoch_path(root: str, epoch_id: int) -> str:
     return os.path.join(root, f"epoch={epoch_id:012d}")
 
 
-def write_epoch(df: DataFrame, root: str, epoch_id: int, partition_by: list[str] | None = None):
+def write_epoch(df: DataFrame, root: str, epoch_id: int):
     """Write one micro-batch's output, replacing whatever an earlier attempt of it wrote."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(epoch_path(root, epoch_id))
+    df.write.mode("overwrite").parquet(epoch_path(root, epoch_id))
 
 
 def read_epochs(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame | None:
@@ -60,6 +57,12 @@ def merge_epoch(
     write_epoch(merge(rows), root, epoch_id)
 
 
+def merged_before(spark: SparkSession, root: str, epoch_id: int, schema: T.StructType) -> DataFrame:
+    """Rows that ``merge_epoch`` stored before this epoch, still to be merged across their few folders."""
+    folders = [epoch_path(root, e) for e in _folders(epoch_id)]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
 def read_merged(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Rows of a table written by ``merge_epoch``, still to be merged across its few folders."""
     finished = [
@@ -68,8 +71,7 @@ def read_merged(spark: SparkSession, root: str, schema: T.StructType) -> DataFra
     ]
     if not finished:
         return spark.createDataFrame([], schema)
-    newest = int(max(finished).removeprefix("epoch="))
-    return spark.read.schema(schema).parquet(*(epoch_path(root, e) for e in _folders(newest + 1)))
+    return merged_before(spark, root, int(max(finished).removeprefix("epoch=")) + 1, schema)
 
 
 def run_to_completion(stream_writer, available_now: bool = True):

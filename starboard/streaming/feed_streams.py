@@ -2,8 +2,10 @@
 
 ``land_feed`` appends feed lines to a staged table exactly once per
 (batch_id, line_no).  Each micro-batch drops copies within itself and
-anti-joins the lines already staged for the same batches (reading only
-those batch folders), then writes its rows into its own epoch folder.
+anti-joins the lines already staged for the same range of batches, then
+writes its rows into its own epoch folder.  Files are clustered by batch,
+so that Parquet's statistics limit this reading to few of them, however
+many batches the table holds.
 
 ``track_reviews`` keeps the latest valid version of every review: the one with the
 greatest (batch_id, line_no).  Each micro-batch is merged by review_id into the
@@ -58,10 +60,12 @@ def _land_batch(spark: SparkSession, staged_dir: str):
         lines = batch.dropDuplicates(["batch_id", "line_no"])
         earlier = read_epochs(spark, staged_dir, FEED_SCHEMA, before=epoch_id)
         if earlier is not None:
-            ids = lines.select("batch_id").distinct()
-            seen = earlier.select("batch_id", "line_no").join(ids, "batch_id", "left_semi")
+            first, last = batch.agg(F.min("batch_id"), F.max("batch_id")).first()
+            seen = earlier.where(F.col("batch_id").between(F.lit(first), F.lit(last))).select("batch_id", "line_no")
             lines = lines.join(seen, ["batch_id", "line_no"], "left_anti")
-        write_epoch(lines.select(*FEED_COLUMNS), staged_dir, epoch_id, ["batch_id"])
+        order = ["batch_id", "line_no"]
+        clustered = lines.select(*FEED_COLUMNS).repartitionByRange(*order).sortWithinPartitions(*order)
+        write_epoch(clustered, staged_dir, epoch_id)
 
     return apply
 

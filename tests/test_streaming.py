@@ -124,3 +124,15 @@ def test_csv_folder_ingests_each_file_once(spark, tmp_path):
         ("a.csv", "RA", 5), ("b.csv", "RB", 4)
     ]
     assert [r["review_body"] for r in rows if r["review_id"] == "RB"] == ["x, y"]
+
+
+def test_staged_feed_has_few_files_however_many_batches(spark, tmp_path):
+    landing, staged, cp = (str(tmp_path / p) for p in ("landing", "staged", "cp"))
+    # Made-up feed lines: one in each of 60 batches.
+    lines = [(b, 1, T0, f"r{b}", "c1", "p1", 5, "h", "b", "2017-02-28", "Y") for b in range(60)]
+    for _ in range(2):
+        spark.createDataFrame(lines, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        feed_streams.land_feed(spark, landing, staged, cp)
+    stored = feed_streams.staged_feed(spark, staged)
+    assert sorted(r.batch_id for r in stored.collect()) == list(range(60))
+    assert len(stored.inputFiles()) < 20
