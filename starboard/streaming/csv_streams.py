@@ -4,7 +4,8 @@ The folder is read as a stream of whole files (``wholetext``), one row per
 file named by its path.  The file source records the files it has seen in
 the checkpoint, so a restart does not read them again; each micro-batch
 also skips file names already ingested in earlier epochs, so a file that
-lands again under the same name adds nothing.  Files are parsed with the
+lands again under the same name adds nothing.  These names are kept merged,
+so a micro-batch reads few folders however many came before it.  Files are parsed with the
 same rules as the batch conversion; malformed records go to quarantine.
 """
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starboard.sources.csv_text import parse_review_files
-from starboard.streaming.epochs import read_epochs, run_to_completion, write_epoch
+from starboard.streaming.epochs import merge_epoch, merged_before, read_epochs, run_to_completion, write_epoch
 
 INGESTED_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
 
@@ -29,14 +30,11 @@ def _ingest_batch(spark: SparkSession, out_dir: str):
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         files = batch.dropDuplicates(["file_name"])
-        earlier = read_epochs(spark, log_dir, INGESTED_SCHEMA, before=epoch_id)
-        if earlier is not None:
-            files = files.join(earlier.select("file_name"), "file_name", "left_anti")
-        files = files.cache()
+        files = files.join(merged_before(spark, log_dir, epoch_id, INGESTED_SCHEMA), "file_name", "left_anti").cache()
         good, bad = parse_review_files(files)
         write_epoch(good, staged_dir, epoch_id)
         write_epoch(bad, quarantine_dir, epoch_id)
-        write_epoch(files.select("file_name"), log_dir, epoch_id)
+        merge_epoch(files.select("file_name"), log_dir, epoch_id, INGESTED_SCHEMA, DataFrame.distinct)
         files.unpersist()
 
     return apply

@@ -136,3 +136,17 @@ def test_staged_feed_has_few_files_however_many_batches(spark, tmp_path):
     stored = feed_streams.staged_feed(spark, staged)
     assert sorted(r.batch_id for r in stored.collect()) == list(range(60))
     assert len(stored.inputFiles()) < 20
+
+
+def test_names_of_ingested_files_stay_in_few_folders(spark, tmp_path):
+    from starboard.schema import REVIEW_COLUMNS
+    from starboard.streaming import csv_streams
+
+    watch, out, cp = tmp_path / "watch", str(tmp_path / "out"), str(tmp_path / "cp")
+    watch.mkdir()
+    for n in range(4):
+        (watch / f"{n}.csv").write_text(",".join(REVIEW_COLUMNS) + "\n")
+    csv_streams.ingest_csv_folder(spark, str(watch), out, cp, max_files_per_trigger=1)
+    names = epochs.merged_before(spark, f"{out}/ingested_files", 4, csv_streams.INGESTED_SCHEMA)
+    assert sorted(r.file_name for r in names.collect()) == [f"{n}.csv" for n in range(4)]
+    assert len({f.rsplit("/", 2)[-2] for f in names.inputFiles()}) == 1
