@@ -5,14 +5,16 @@ consistent weighted sampling draws a signature from it, so that two documents
 agree in each value with the probability of their weighted Jaccard similarity.
 Documents that agree in a band of values meet in a bucket.
 
-Within its bucket each document is compared with two others only: the first one and the
-one before it.  So the comparisons grow with the documents, however large a bucket is.
-Further signature values give the order, which puts similar documents side by side; each
-band has another one.  A first search in a few bands joins most documents of a group.
-In the second one those from the largest buckets come first: they are closest to the
-text that all copies derive from.  It compares only documents that are still in
-different classes.  Rows are dealt out by ranges of buckets and order, which splits
-large buckets as well.
+Two searches join most documents of a group.  In them a document is compared with two
+others of its bucket: the first one and the one before it.  Further signature values give
+the order, which puts similar documents side by side; each band has another one.  In the
+second search documents from the largest buckets come first: they are closest to the text
+that all copies derive from.  Rows are dealt out by ranges of buckets and order, which
+splits large buckets as well.
+
+Then every bucket that still holds several classes is finished: all its documents of
+different classes are compared, so no link within a bucket is lost.  Large buckets are cut
+into blocks, and each pair of blocks is compared on its own.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ BANDS = (range(0, 6), range(6, 32))
 #: Shingles share counters; rarer ones than one document in a thousand weigh alike.
 COUNTERS = 1 << 18
 SHARE = 1 / 1024
+#: Documents of a bucket that are compared at once with as many others.
+BLOCK = 128
 
 _STRETCH = 1 << 14
 _NONE = np.uint64(2**64 - 1)
@@ -199,7 +203,7 @@ def _places(bands: range):
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each row with the first of its bucket and with the one before, where their classes differ."""
+    """Each row of a shared bucket with the first one there and the one before, where their classes differ."""
     before = np.empty((3, 0), np.int64)
     for batch in batches:
         rows = np.vstack([batch.column(c).to_numpy() for c in ("bucket", "doc_id", "class_id")])
@@ -210,32 +214,158 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.append(True, bucket[1:] != bucket[:-1])
         first = np.maximum.accumulate(np.where(starts, place, 0))
         size = np.diff(np.append(np.flatnonzero(starts), len(doc)))[np.cumsum(starts) - 1]
-        row, met = np.tile(place, 2), np.concatenate([first, np.where(starts, place, place - 1)])
-        apart = kind[row] != kind[met]
-        # The next batch may go on with the last bucket.
+        last = np.where(starts, place, place - 1)
+        # The next batch or another task may go on with a bucket at either end.
         before = rows[:, [first[-1], -1]]
+        shared = (size > 1) | (bucket == bucket[0]) | (bucket == bucket[-1])
+        met = [pa.array(doc[other][shared], mask=(kind == kind[other])[shared]) for other in (first, last)]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(values[apart]) for values in (doc[row], doc[met], size[row])], ["one", "other", "size"]
+            [pa.array(bucket[shared]), pa.array(doc[shared]), *met, pa.array(size[shared])],
+            ["bucket", "doc_id", "first", "before", "size"],
         )
 
 
-def candidate_pairs(signatures: DataFrame, bands: range) -> DataFrame:
-    """Pairs of documents of different classes that may be near duplicates.
+def shared_buckets(signatures: DataFrame, bands: range) -> DataFrame:
+    """Documents that share a bucket with others, and whom they meet there first.
 
     Args:
         signatures: ``doc_id``, ``class_id``, ``signature`` and ``central``; documents
             where this is high come first in their buckets.
 
     Returns:
-        ``one``, ``other`` and ``size``, the total size of the buckets where ``one`` met the other.
+        ``bucket``, ``doc_id``, ``size`` of the bucket, and its ``first`` document and the
+        one ``before`` this, each null if of the same class.  Some rows are repeated, and
+        some buckets have a single row.
     """
     order = ["bucket", "place", "doc_id"]
     return (
         signatures.select("doc_id", "class_id", "central", "signature")
         .mapInArrow(_places(bands), "bucket long, place long, doc_id long, class_id long")
         .repartitionByRange(*order).sortWithinPartitions(*order)
-        .mapInArrow(_meetings, "one long, other long, size long")
-        .groupBy("one", "other").agg(F.sum("size").alias("size"))
+        .mapInArrow(_meetings, "bucket long, doc_id long, first long, before long, size long")
+    )
+
+
+def candidate_pairs(met: DataFrame) -> DataFrame:
+    """Pairs of documents of different classes that met in ``shared_buckets``.
+
+    Returns:
+        ``one``, ``other`` and ``size``, the total size of the buckets where ``one`` met the other.
+    """
+    pairs = met.select(F.col("doc_id").alias("one"), F.explode(F.array("first", "before")).alias("other"), "size")
+    return pairs.where("other IS NOT NULL").groupBy("one", "other").agg(F.sum("size").alias("size"))
+
+
+def alike_classes(
+    sets: list[bytes], kinds: np.ndarray, left: np.ndarray, right: np.ndarray, weights: np.ndarray, threshold: float
+) -> np.ndarray:
+    """Pairs of different classes with a similar pair of documents, one marked ``left`` and one ``right``.
+
+    The same ``similarity`` as for single pairs, computed for all of them by matrix products.
+    """
+    shingles = [np.frombuffer(x, np.uint32) for x in sets]
+    doc = np.repeat(np.arange(len(sets)), [len(x) for x in shingles])
+    flat = np.concatenate(shingles)
+    # A repeated shingle counts as several: its first occurrence, its second one, and so on.
+    place = np.arange(len(flat))
+    starts = np.append(True, (flat[1:] != flat[:-1]) | (doc[1:] != doc[:-1]))[: len(flat)]
+    nth = place - np.maximum.accumulate(np.where(starts, place, 0))
+    weight = weights[flat >> 14].astype(np.float64)
+    total = np.bincount(doc, weight, len(sets))
+    _, column, held = np.unique(
+        (flat.astype(np.uint64) << np.uint64(32)) | nth.astype(np.uint64), return_inverse=True, return_counts=True
+    )
+    common = held[column] > 1
+    _, column = np.unique(column[common], return_inverse=True)
+    doc, weight = doc[common], weight[common]
+    order = np.argsort(column, kind="stable")
+    doc, weight, column = doc[order], weight[order], column[order]
+    shared = np.zeros((left.sum(), right.sum()))
+    for start in range(0, column[-1] + 1 if len(column) else 0, _STRETCH // 4):
+        cells = slice(*np.searchsorted(column, [start, start + _STRETCH // 4]))
+        has = np.zeros((len(sets), column[cells][-1] + 1 - start))
+        weighs = np.zeros(has.shape[1])
+        has[doc[cells], column[cells] - start] = 1
+        weighs[column[cells] - start] = weight[cells]
+        shared += (has[left] * weighs) @ has[right].T
+    union = total[left][:, None] + total[right] - shared
+    alike = np.divide(shared, union, out=np.ones_like(shared), where=union > 0) >= threshold
+    one, other = np.nonzero(alike & (kinds[left][:, None] != kinds[right]))
+    pairs = np.sort(np.stack([kinds[left][one], kinds[right][other]]), axis=0)
+    return np.unique(pairs, axis=1)
+
+
+def _compare_blocks(weights: np.ndarray, threshold: float):
+    """Similar classes of each pair of blocks; its rows follow each other."""
+    key = ["bucket", "a", "b"]
+
+    def links(rows: pa.Table) -> pa.RecordBatch:
+        kinds, block = rows["class_id"].to_numpy(), rows["block"].to_numpy()
+        found = np.empty((2, 0), np.int64)
+        if len(kinds) and (kinds != kinds[0]).any():
+            sides = [block == rows[side][0].as_py() for side in ("a", "b")]
+            found = alike_classes(rows["shingles"].to_pylist(), kinds, *sides, weights, threshold)
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["one", "other"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if rest is None else pa.concat_tables([rest, rows])
+            if not len(rows):
+                continue
+            keys = np.vstack([rows[c].to_numpy() for c in key])
+            starts = np.append(0, np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1)
+            for start, end in zip(starts, starts[1:]):
+                yield links(rows.slice(start, end - start))
+            rest = rows.slice(starts[-1])
+        if rest is not None:
+            yield links(rest)
+
+    return compare
+
+
+def remaining_links(
+    met: DataFrame, classes: DataFrame, sets: DataFrame, weights: np.ndarray, threshold: float, block: int = BLOCK
+) -> DataFrame:
+    """Links between different classes of the same bucket, from comparing all their documents.
+
+    Args:
+        met: ``bucket`` and ``doc_id``.
+        classes: ``doc_id`` and ``class_id`` of documents that are not alone in their class.
+        sets: ``doc_id`` and ``shingles``.
+        block: about how many documents of a large bucket are compared with as many others at once.
+
+    Returns:
+        ``one`` and ``other``, ids of classes.
+    """
+    rows = met.select("bucket", "doc_id").join(classes, "doc_id", "left").withColumn(
+        "class_id", F.coalesce("class_id", "doc_id")
+    )
+    sizes = rows.groupBy("bucket", "class_id").agg(F.count("*").alias("n"))
+    buckets = sizes.groupBy("bucket").agg(
+        F.sum("n").alias("n"), F.max(F.struct("n", "class_id")).alias("main"), F.count("*").alias("classes")
+    ).where("classes > 1")
+    # The largest class of a large bucket has blocks of its own, which need not meet each other.
+    large = F.col("n") > block
+    buckets = buckets.select(
+        "bucket", F.when(large, F.col("main.class_id")).alias("main"),
+        F.when(large, F.ceil((F.col("n") - F.col("main.n")) / block)).otherwise(1).alias("others"),
+        F.when(large, F.ceil(F.col("main.n") / block)).otherwise(0).alias("own"),
+    )
+    in_main, deal = F.col("class_id").eqNullSafe(F.col("main")), F.xxhash64("doc_id")
+    dealt = rows.join(buckets, "bucket").withColumns({
+        "block": F.when(in_main, F.col("others") + F.pmod(deal, "own")).otherwise(F.pmod(deal, "others")),
+        "partner": F.explode(F.sequence(F.lit(0), F.col("others") - 1 + F.when(in_main, 0).otherwise(F.col("own")))),
+    })
+    key = ["bucket", "a", "b"]
+    return (
+        dealt.select(
+            "bucket", F.least("block", "partner").alias("a"), F.greatest("block", "partner").alias("b"),
+            "block", "doc_id", "class_id",
+        )
+        .join(sets, "doc_id").repartition(*key).sortWithinPartitions(*key)
+        .mapInArrow(_compare_blocks(weights, threshold), "one long, other long").distinct()
     )
 
 
@@ -271,7 +401,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, words: int =
     )
     keys = tables.store(signed.select("doc_id", "text_key"), "keys")
     tables.drop("signed")
-    sets, links = distinct.select("doc_id", "shingles"), None
+    sets, links, buckets = distinct.select("doc_id", "shingles"), None, []
     for search, bands in enumerate(BANDS):
         signatures = distinct.select("doc_id", "signature")
         if links is None:
@@ -282,7 +412,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, words: int =
                 "doc_id", "signature", F.coalesce("into", "doc_id").alias("class_id"),
                 F.coalesce("central", F.lit(0)).alias("central"),
             )
-        pairs = tables.store(candidate_pairs(signatures, bands), f"pairs_{search}")
+        buckets.append(tables.store(shared_buckets(signatures, bands), f"buckets_{search}"))
+        pairs = tables.store(candidate_pairs(buckets[-1]), f"pairs_{search}")
         if links is None:
             scale = F.least(1000 * F.log2(1 + F.sum("size")), F.lit(_MOST_CENTRAL)).cast("int")
             central = tables.store(pairs.groupBy(F.col("one").alias("doc_id")).agg(scale.alias("central")), "central")
@@ -293,11 +424,15 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, words: int =
         )
         links = tables.store(alike if links is None else alike.unionByName(links), f"links_{search}")
         tables.drop(f"pairs_{search}")
-    classes = connected_components(links).toDF("first", "class_id")
-    tables.drop("distinct")
+    classes = connected_components(links).toDF("doc_id", "class_id")
+    met = buckets[0].unionByName(buckets[1])
+    rest = tables.store(remaining_links(met, classes, sets, weights, threshold), "remaining_links")
+    tables.drop("distinct", "buckets_0", "buckets_1")
+    merged = connected_components(rest).toDF("class_id", "into")
     return (
-        keys.join(texts, "text_key").join(classes, "first", "left")
-        .select("doc_id", F.coalesce("class_id", "first").alias("class_id"))
+        keys.join(texts, "text_key").join(classes.withColumnRenamed("doc_id", "first"), "first", "left")
+        .withColumn("class_id", F.coalesce("class_id", "first")).join(merged, "class_id", "left")
+        .select("doc_id", F.coalesce("into", "class_id").alias("class_id"))
     )
 
 
