@@ -34,13 +34,26 @@ def _profile(text: str) -> tuple[np.ndarray, int]:
     return np.rint(_UNIT * counts / max(np.linalg.norm(counts), 1e-9)).astype(np.int16), len(words)
 
 
-def _profiles(docs: DataFrame) -> DataFrame:
+def text_profiles(docs: DataFrame) -> DataFrame:
+    """``profile`` and ``tokens``, the number of words, of each text, with its ``source`` and ``lang``."""
+
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            profiles = [_profile(text or "")[0].tobytes() for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(profiles, pa.binary())], ["profile"])
+            profiles, tokens = [], []
+            for text in batch.column("text"):
+                profile, n = _profile(text.as_py() or "")
+                profiles.append(profile.tobytes())
+                tokens.append(n)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(profiles, pa.binary()), pa.array(tokens, pa.int64()), batch.column("source"), batch.column("lang")],
+                ["profile", "tokens", "source", "lang"],
+            )
 
-    return docs.select(F.col("text").cast("string")).mapInArrow(build, "profile binary")
+    columns = {c: F.col(c) if c in docs.columns else F.lit(None) for c in ("source", "lang")}
+    group = [F.coalesce(column.cast("string"), F.lit("")).alias(c) for c, column in columns.items()]
+    return docs.select(F.col("text").cast("string"), *group).mapInArrow(
+        build, "profile binary, tokens long, source string, lang string"
+    )
 
 
 def _sums(profiles: DataFrame, centres: np.ndarray | None, topics: int) -> np.ndarray:
@@ -61,18 +74,22 @@ def _sums(profiles: DataFrame, centres: np.ndarray | None, topics: int) -> np.nd
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(sums.ravel()[held])], ["cell", "n"])
 
     # As many rows as there are cells, whatever the size of the corpus.
-    found = profiles.mapInArrow(add, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    found = profiles.select("profile").mapInArrow(add, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     sums = np.zeros(topics * _WIDTH, np.int64)
     sums[found["cell"].to_numpy()] = found["n"].to_numpy()
     return sums.reshape(topics, _WIDTH)
 
 
 def fit_topics(docs: DataFrame, topics: int = TOPICS, tolerance: float = 0.05) -> np.ndarray:
+    """Centres of the topics of ``docs``, see ``fit_profiles``."""
+    return fit_profiles(store(text_profiles(docs), "topic_profiles"), topics, tolerance)
+
+
+def fit_profiles(profiles: DataFrame, topics: int = TOPICS, tolerance: float = 0.05) -> np.ndarray:
     """Centres of ``topics`` groups of texts with similar profiles (spherical k-means over all texts).
 
     Ends when no centre, a vector of length one, moves by more than ``tolerance``.
     """
-    profiles = store(_profiles(docs), "topic_profiles")
     seen, size = _sums(profiles, None, 2)
     rarity = np.log((1 + size[0]) / (1 + seen))
     # The fit starts from different texts, however often each is repeated.
@@ -91,20 +108,39 @@ def fit_topics(docs: DataFrame, topics: int = TOPICS, tolerance: float = 0.05) -
     return centres
 
 
-def with_topic(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_topic`` and ``_tokens``, the number of words of the whole text."""
-    centres = fit_topics(docs)
+def _topic(centres: np.ndarray, profile: np.ndarray) -> str:
+    return f"topic {(centres @ profile).argmax()}"
+
+
+def count_tokens(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
+    """``tokens`` of every combination of ``source``, ``lang`` and ``topic``."""
+
+    @F.pandas_udf("string")
+    def topic(profiles: pd.Series) -> pd.Series:
+        return profiles.map(lambda profile: _topic(centres, np.frombuffer(profile, np.int16)))
+
+    placed = profiles.select("source", "lang", topic("profile").alias("topic"), "tokens")
+    return placed.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens"))
+
+
+def with_topic(docs: DataFrame, centres: np.ndarray | None = None) -> DataFrame:
+    """``docs`` with ``_topic`` and ``_tokens``, the number of words of the whole text.
+
+    Without ``centres`` the topics are those of ``docs``.
+    """
+    centres = fit_topics(docs) if centres is None else centres
 
     @F.pandas_udf("topic string, tokens long")
     def describe(texts: pd.Series) -> pd.DataFrame:
         topics, tokens = [], []
         for text in texts:
             profile, n = _profile(text or "")
-            topics.append(f"topic {(centres @ profile).argmax()}")
+            topics.append(_topic(centres, profile))
             tokens.append(n)
         return pd.DataFrame({"topic": topics, "tokens": tokens})
 
-    return docs.withColumn("_about", describe("text")).select(
+    # Spark would describe each text twice, once to filter by topic, if it took this for cheap to repeat.
+    return docs.withColumn("_about", describe.asNondeterministic()("text")).select(
         *docs.columns, F.col("_about.topic").alias("_topic"), F.col("_about.tokens").alias("_tokens")
     )
 
@@ -187,9 +223,11 @@ def mix_documents(
         these names that ``docs`` has itself stay instead.
     """
     tables = WorkingTables(docs.sparkSession, "mixing")
-    placed = with_topic(docs).withColumns({f"_{c}": F.coalesce(c, F.lit("")) for c in ("source", "lang")})
-    counts = placed.groupBy(*(F.col(f"_{margin}").alias(margin) for margin in MARGINS))
-    cells = tables.store(counts.agg(F.sum("_tokens").alias("tokens")), "counts")
+    profiles = tables.store(text_profiles(docs), "profiles")
+    centres = fit_profiles(profiles)
+    cells = tables.store(count_tokens(profiles, centres), "counts")
+    tables.drop("profiles")
+    placed = with_topic(docs, centres).withColumns({f"_{c}": F.coalesce(c, F.lit("")) for c in ("source", "lang")})
     powers = powers or {"source": 0.7, "lang": 0.8, "topic": 0.8}
     fitted = rake(cells, targets or tempered(cells, powers), tables, keep)
     # Documents without a word weigh nothing; they are kept like the average one.

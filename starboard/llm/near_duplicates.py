@@ -84,7 +84,7 @@ def shingle_weights(docs: DataFrame, words: int) -> np.ndarray:
             for text in batch.column("text"):
                 shingles = shingle_hashes(text.as_py(), words)
                 part = _ONE // groups.get(int(shingles.min(initial=_NONE)), 1)
-                counts[np.unique(_counter(shingles))] += part
+                counts[_counter(shingles)] += part  # once for each counter
                 counts[COUNTERS] += part
         held = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts[held])], ["counter", "n"])
@@ -109,26 +109,35 @@ def _samplers(seed: int = 5) -> tuple[np.ndarray, ...]:
     level = np.log(random.gamma(2.0, 1.0, 1 << 16)).astype(np.float32)
     shift = random.random(1 << 16, np.float32)
     keys = random.integers(0, 2**63, SIGNATURE, np.uint64) * np.uint64(2) + np.uint64(1)
-    return step, level, shift, keys
+    return step, level, shift, keys, _rank(step, level, shift, np.float32(0))
+
+
+def _rank(step: np.ndarray, level: np.ndarray, shift: np.ndarray, log: np.ndarray) -> np.ndarray:
+    """What decides which shingle is sampled, from its draws and the logarithm of its weight."""
+    return level - step * (np.floor(log / step + shift) - shift + 1)
 
 
 def signature(shingles: np.ndarray, weights: np.ndarray, samplers: tuple[np.ndarray, ...]) -> np.ndarray:
     """Consistent weighted samples of distinct shingles with positive weights."""
-    step, level, shift, keys = samplers
+    step, level, shift, keys, plain = samplers
     best = np.full(SIGNATURE, np.inf, np.float32)
     values = np.zeros(SIGNATURE, np.uint64)
     logs = np.log(weights).astype(np.float32)
     for start in range(0, len(shingles), _STRETCH):
         part, log = shingles[start : start + _STRETCH], logs[start : start + _STRETCH]
-        draw = ((part * keys[:, None]) >> np.uint64(48)).astype(np.int64)
-        r, beta = step[draw], shift[draw]
-        t = np.floor(log / r + beta)
-        rank = level[draw] - r * (t - beta + 1)
+        draw = ((part * keys[:, None]) >> np.uint64(48)).view(np.int64)
+        # Most shingles weigh one, and their ranks are looked up.
+        rank, weighed = plain[draw], np.flatnonzero(log)
+        if len(weighed):
+            some = draw[:, weighed]
+            rank[:, weighed] = _rank(step[some], level[some], shift[some], log[weighed])
         first = rank.argmin(axis=1)
         rows = np.arange(SIGNATURE)
         better = rank[rows, first] < best
         best = np.where(better, rank[rows, first], best)
-        chosen = part[first] + t[rows, first].astype(np.int64).astype(np.uint64)
+        drawn = draw[rows, first]
+        t = np.floor(log[first] / step[drawn] + shift[drawn])
+        chosen = part[first] + t.astype(np.int64).astype(np.uint64)
         values = np.where(better, chosen, values)
     return (mix(values) >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
