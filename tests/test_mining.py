@@ -240,6 +240,31 @@ def test_recommendations_beat_popularity(spark, sf_mid):
     assert model_hits >= base_hits
 
 
+def test_best_products_by_affinity_compare_few_pairs(spark):
+    # Made-up factors in all directions, some products with equal ones and some reviewers with none.
+    rng = np.random.default_rng(5)
+    vf = rng.normal(size=(4000, 2)) * rng.pareto(2.0, size=(4000, 1))
+    vf[100:140] = vf[100]
+    uf = rng.normal(size=(300, 2))
+    uf[:3] = 0
+    depths = [8192 if i == 9 else 16 << i % 3 for i in range(300)]
+    items = spark.createDataFrame(
+        [(f"p{i:04}", v.tolist()) for i, v in enumerate(vf)], "product_id string, vf array<double>"
+    )
+    users = spark.createDataFrame(
+        [(f"c{i}", d, u.tolist()) for i, (d, u) in enumerate(zip(depths, uf))],
+        "customer_id string, depth int, uf array<double>",
+    )
+    got = defaultdict(set)
+    for r in models.best_by_affinity(users, items, 2).select("customer_id", "product_id").collect():
+        got[r.customer_id].add(int(r.product_id[1:]))
+    for i in range(3, 300):
+        best = np.lexsort((np.arange(4000), -(uf[i, 0] * vf[:, 0] + uf[i, 1] * vf[:, 1])))[:depths[i]]
+        assert got[f"c{i}"] == set(best.tolist())
+    _, reached = models.within_reach(users.where("depth = 16"), items, 2)
+    assert reached.groupBy("cell", "depth").count().agg({"count": "max"}).first()[0] < 400
+
+
 def test_components_of_a_long_chain_and_loops(spark):
     chain = [(k, k + 1) for k in range(1, 400)] + [(7, 7), (900, 901), (901, 900), (None, 3)]
     edges = spark.createDataFrame(chain, "a long, b long")
