@@ -96,6 +96,26 @@ def test_pages_are_bounded_and_unknown_ids_have_an_empty_one(spark):
     assert found[1][2]["reviews"][0] == {"id": "R0", "rating": 5, "date": None, "body": None}
 
 
+def test_leaderboards_sort_only_rows_that_can_lead(spark):
+    # Made-up counts: 3 customers lead a month in which 2,000 others wrote one review each.
+    counts = [("2005-09", f"c{i:04}", 1) for i in range(2000)] + [("2005-09", f"top{i}", 5 + i // 2) for i in range(3)]
+    counts += [("2005-10", "c1", 1), ("2005-11", "c1", 9)]
+    rows = spark.createDataFrame(counts, "period string, id string, count int").withColumn(
+        "route", F.lit("top_customers")
+    )
+    keys = spark.createDataFrame(
+        [("a", "top_customers", "2005-09", 2), ("b", "top_customers", "2005-09", 1),
+         ("c", "top_customers", "2005-10", 5)],
+        "cache_key string, route string, period string, n int",
+    )
+    led = responses._leading_rows(rows, keys)
+    assert sorted((r.period, r.id) for r in led.collect()) == [
+        ("2005-09", "top0"), ("2005-09", "top1"), ("2005-09", "top2"), ("2005-10", "c1")
+    ]
+    # The fourth place is a tie of all others.
+    assert responses._leading_rows(rows, keys.withColumn("n", F.lit(4))).count() == 2004
+
+
 def test_load_reports_rows_and_failures_and_serves_lookups(spark, sf_mid):
     out = tempfile.mkdtemp(prefix="tables-")
     report = load.load_report(spark, sf_mid, out).collect()
